@@ -184,3 +184,17 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
         (F.col(f"`{f.name}`") if f.name in present else F.lit(0)).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ])
+
+
+def compound_values(train: DataFrame) -> list[str]:
+    """Distinct non-NULL first-lap compounds of the training rows, in text order.
+
+    The vocabulary is a fitted statistic of a handful of values.
+    """
+    rows = train.where(F.col("compound_first").isNotNull()).select("compound_first").distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
+def fitted_matrix(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """The model table of ``rows`` with every statistic fitted on ``train``."""
+    return model_matrix(rows, fit_preparation(train), fit_label_order(train), team_encoder(train))

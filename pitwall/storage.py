@@ -2,8 +2,8 @@
 
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach
 (HDFS, object storage), so stored tables and models survive the loss of any
-executor. Only when the session has none (a local run) is a fresh folder made
-for it.
+executor. Only a session running in local mode without one gets a fresh
+local folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -14,14 +14,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+class MissingCheckpointDir(RuntimeError):
+    """A cluster session has no shared ``spark.checkpoint.dir``."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local one if unset."""
+    """The session's checkpoint directory; a fresh local one in local mode if unset."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-checkpoint-"))
-        root = sc.getCheckpointDir()
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise MissingCheckpointDir(
+            "set spark.checkpoint.dir to a folder shared by all executors"
+        )
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-checkpoint-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def workspace(spark: SparkSession, name: str) -> str:
