@@ -113,13 +113,24 @@ class CurrentStore:
         return conform(kept, self.table)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the raw ``table`` rows written as Parquet files under ``path``."""
-    return (
-        spark.readStream.schema(_struct(table))
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    """A stream of the raw ``table`` rows written as Parquet files under ``path``.
+
+    ``path`` is a folder that files are added to, or one Parquet file, which
+    is then followed as the only file of its folder with that name.
+    """
+    reader = spark.readStream.schema(_struct(table)).option("maxFilesPerTrigger", files_per_batch)
+    if _is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
+    return reader.parquet(path)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
