@@ -18,8 +18,7 @@ from pitwall.ml import evaluate, prepare, stats, train
 from pitwall.operators.current import current
 from pitwall.plans import driver_race, lap_features as lapf, reports, results as res
 from pitwall.sources import lake
-from pitwall.sources.raw import TABLES, read_table, scan_laps_typed, scan_weather_typed
-from pitwall.sources.raw import typed_laps as raw_typed_laps, typed_weather as raw_typed_weather
+from pitwall.sources import raw
 from pitwall.streaming import live
 
 HOLDOUT_YEAR = prepare.HOLDOUT_YEAR
@@ -30,7 +29,7 @@ def _path(base: str, table: str) -> str:
 
 
 def _read(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return read_table(spark, _path(base, table), table)
+    return raw.read_table(spark, _path(base, table), table)
 
 
 def _session_tables(base: str) -> dict[str, str]:
@@ -39,29 +38,29 @@ def _session_tables(base: str) -> dict[str, str]:
 
 # Raw tables and lake -------------------------------------------------------
 
-def laps_typed(spark: SparkSession, base: str) -> DataFrame:
+def scan_laps_typed(spark: SparkSession, base: str) -> DataFrame:
     """Every stored lap row as typed snake-case columns with millisecond times."""
-    return scan_laps_typed(spark, _path(base, "laps"))
+    return raw.scan_laps_typed(spark, _path(base, "laps"))
 
 
-def weather_typed(spark: SparkSession, base: str) -> DataFrame:
+def scan_weather_typed(spark: SparkSession, base: str) -> DataFrame:
     """Every stored weather sample as typed snake-case columns."""
-    return scan_weather_typed(spark, _path(base, "weather"))
+    return raw.scan_weather_typed(spark, _path(base, "weather"))
 
 
-def official_events(spark: SparkSession, base: str) -> DataFrame:
+def filter_official_events(spark: SparkSession, base: str) -> DataFrame:
     """Official Grand Prix events of the calendar with their event slugs."""
     return lake.official_events(_read(spark, base, "race_calendar"))
 
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows, columns and numeric column means of every raw table, as stored."""
-    return lake.table_profile({t: spark.read.parquet(_path(base, t)) for t in TABLES})
+    return lake.table_profile({t: spark.read.parquet(_path(base, t)) for t in raw.TABLES})
 
 
 def raw_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Stored type, NULL, NaN and empty-string counts of every raw column."""
-    return lake.quality_report({t: spark.read.parquet(_path(base, t)) for t in TABLES})
+    return lake.quality_report({t: spark.read.parquet(_path(base, t)) for t in raw.TABLES})
 
 
 def sessions_with_laps(spark: SparkSession, base: str) -> DataFrame:
@@ -115,15 +114,15 @@ def results_upsert(spark: SparkSession, base: str) -> DataFrame:
     all fetches again; the last two steps show that later fetches replace
     earlier rows and that re-applying a fetch changes nothing.
     """
-    raw = _read(spark, base, "session_results")
-    first = raw.join(
-        raw.groupBy("session_key").agg(F.min("collected_at").alias("collected_at")),
+    fetches = _read(spark, base, "session_results")
+    first = fetches.join(
+        fetches.groupBy("session_key").agg(F.min("collected_at").alias("collected_at")),
         ["session_key", "collected_at"], "left_semi",
     )
     where = storage.workspace(spark, "results_upsert")
     res.upsert_results(spark, first, where, 0)
-    res.upsert_results(spark, raw, where, 1)
-    return res.upsert_results(spark, raw, where, 2)
+    res.upsert_results(spark, fetches, where, 1)
+    return res.upsert_results(spark, fetches, where, 2)
 
 
 def race_order(spark: SparkSession, base: str) -> DataFrame:
@@ -176,8 +175,8 @@ def rewrite_season_lap_features(spark: SparkSession, base: str, season: int = 20
 
 def asof_join_weather(spark: SparkSession, base: str) -> DataFrame:
     """Every current lap with the latest weather sample of its session at or before it."""
-    laps = raw_typed_laps(current(_read(spark, base, "laps"), "laps"))
-    weather = raw_typed_weather(current(_read(spark, base, "weather"), "weather"))
+    laps = raw.typed_laps(current(_read(spark, base, "laps"), "laps"))
+    weather = raw.typed_weather(current(_read(spark, base, "weather"), "weather"))
     lw = driver_race.laps_with_weather(laps, weather)
     return lw.select("session_key", "driver_number", "lap_number", "time_ms", "weather_time_ms",
                      *driver_race.WEATHER_FIELDS)
