@@ -259,15 +259,19 @@ def driver_race_features(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _banded_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Driver-race rows with their band, computed once and stored for the fits that follow."""
+    return storage.materialize(spark, prepare.with_band(driver_race_features(spark, base)))
+
+
 def _model_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    rows = prepare.with_band(driver_race_features(spark, base))
-    return prepare.split_by_season(rows, HOLDOUT_YEAR)
+    return prepare.split_by_season(_banded_rows(spark, base), HOLDOUT_YEAR)
 
 
 def model_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Numeric model table of all driver-race rows, encoded with training statistics."""
-    tr, _ = _model_rows(spark, base)
-    rows = prepare.with_band(driver_race_features(spark, base))
+    rows = _banded_rows(spark, base)
+    tr, _ = prepare.split_by_season(rows, HOLDOUT_YEAR)
     return prepare.fitted_matrix(tr, rows)
 
 
@@ -285,15 +289,15 @@ def impute_mean(spark: SparkSession, base: str) -> DataFrame:
 
 def one_hot_compound(spark: SparkSession, base: str) -> DataFrame:
     """First-lap compound indicators over the training vocabulary, in long form."""
-    tr, _ = _model_rows(spark, base)
-    rows = prepare.with_band(driver_race_features(spark, base))
+    rows = _banded_rows(spark, base)
+    tr, _ = prepare.split_by_season(rows, HOLDOUT_YEAR)
     return prepare.one_hot_long(rows, prepare.compound_values(tr))
 
 
 def label_encode_team(spark: SparkSession, base: str) -> DataFrame:
     """Team index by training frequency for every driver-race row."""
-    tr, _ = _model_rows(spark, base)
-    rows = prepare.with_band(driver_race_features(spark, base))
+    rows = _banded_rows(spark, base)
+    tr, _ = prepare.split_by_season(rows, HOLDOUT_YEAR)
     return prepare.team_encoder(tr).transform(rows).select(*prepare.KEY, "team_id", "team_index")
 
 
@@ -305,18 +309,18 @@ def index_label(spark: SparkSession, base: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric features."""
-    return stats.correlation_matrix(stats.filled_features(driver_race_features(spark, base)))
+    return stats.correlation_matrix(stats.filled_features(_banded_rows(spark, base)))
 
 
 def target_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of every numeric feature with the finishing band."""
-    return stats.target_correlation(stats.filled_features(driver_race_features(spark, base)))
+    return stats.target_correlation(stats.filled_features(_banded_rows(spark, base)))
 
 
 def top_correlated_features(spark: SparkSession, base: str, k: int = 32) -> DataFrame:
     """Features ranked by absolute correlation with the band, the first ``k``."""
     return stats.top_correlated(stats.target_correlation(
-        stats.filled_features(driver_race_features(spark, base))), k)
+        stats.filled_features(_banded_rows(spark, base))), k)
 
 
 def _grid_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -413,7 +417,7 @@ def model_save_load(spark: SparkSession, base: str) -> DataFrame:
 
 def time_based_cv(spark: SparkSession, base: str) -> DataFrame:
     """Walk-forward accuracy: each season scored by a forest trained on all earlier seasons."""
-    rows = prepare.labelled(prepare.with_band(driver_race_features(spark, base)))
+    rows = prepare.labelled(_banded_rows(spark, base))
     return stats.walk_forward(spark, rows, range(2020, HOLDOUT_YEAR + 1))
 
 

@@ -1,14 +1,15 @@
 """Feature statistics and model reports: correlations, tuning grids, walk-forward
 validation and feature importances.
 
-Correlations are one aggregate pass over the feature table: every standard
-deviation and every pairwise sample covariance is a built-in aggregate, so a
-matrix of n features costs one scan and one tiny shuffle, not n² actions. A
+Correlations are one tree aggregate of the covariance matrix over the feature
+table (Spark ML's Correlation), so a matrix of n features costs one scan and
+brings back n² numbers, not n² actions or an n²-expression aggregate. A
 constant or empty column gives NULL instead of a division error.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,43 +35,50 @@ def filled_features(drf: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     return rows.fillna(fills) if fills else rows
 
 
-def _pearson(a: str, b: str) -> F.Column:
-    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
+def pearson_matrix(rows: DataFrame, cols: Sequence[str]) -> list[list[float | None]]:
+    """Sample Pearson matrix of ``cols`` over ``rows``.
 
-
-def _guard(r: F.Column, a: str, b: str) -> F.Column:
-    """NULL when either column is constant or empty; otherwise r clipped to [-1, 1]."""
-    ok = (F.stddev_samp(a) > 0) & (F.stddev_samp(b) > 0)
-    return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    One tree aggregate of the column covariances (Spark ML); only the
+    len(cols)² matrix reaches the driver, whatever the row count. The diagonal
+    is 1.0; an off-diagonal entry is NULL when either column is constant or has
+    no values, else clipped to [-1, 1].
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    n = len(cols)
+    out: list[list[float | None]] = [[1.0 if i == j else None for j in range(n)] for i in range(n)]
+    if n < 2 or rows.limit(2).count() < 2:
+        return out
+    vectors = VectorAssembler(inputCols=list(cols), outputCol="_v", handleInvalid="keep").transform(
+        rows.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    m = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    for i in range(n):
+        for j in range(n):
+            v = float(m[i][j])
+            if i != j and not math.isnan(v):
+                out[i][j] = max(-1.0, min(1.0, v))
+    return out
 
 
 def correlation_matrix(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Long table (feature_a, feature_b, r) over every ordered pair, diagonal 1.0."""
     feats = list(features)
-    aggs, pairs = [], []
-    for i, a in enumerate(feats):
-        for j in range(i + 1, len(feats)):
-            b = feats[j]
-            aggs.append(_guard(_pearson(a, b), a, b).alias(f"r_{i}_{j}"))
-    one = rows.agg(*aggs) if aggs else rows.agg(F.count(F.lit(1)).alias("_n"))
-    for i, a in enumerate(feats):
-        for j, b in enumerate(feats):
-            if i == j:
-                r = F.lit(1.0)
-            else:
-                r = F.col(f"r_{min(i, j)}_{max(i, j)}")
-            pairs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                  r.cast("double").alias("r")))
-    return one.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+    m = pearson_matrix(rows, feats)
+    return rows.sparkSession.createDataFrame(
+        [(a, b, m[i][j]) for i, a in enumerate(feats) for j, b in enumerate(feats)],
+        "feature_a string, feature_b string, r double",
+    )
 
 
 def target_correlation(rows: DataFrame, features: Sequence[str] = FEATURES,
                        target: str = BAND) -> DataFrame:
     """(feature, r): correlation of each feature with the target, NULL when either is constant."""
-    one = rows.agg(*[_guard(_pearson(c, target), c, target).alias(c) for c in features])
-    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("r"))
-                        for c in features])
-    return one.select(F.explode(entries).alias("_e")).select("_e.*")
+    feats = list(features)
+    m = pearson_matrix(rows, [*feats, target])
+    return rows.sparkSession.createDataFrame(
+        [(c, m[i][len(feats)]) for i, c in enumerate(feats)], "feature string, r double"
+    )
 
 
 def top_correlated(corr: DataFrame, k: int = 32) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class MissingCheckpointDir(RuntimeError):
@@ -37,3 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, name: str) -> str:
     """A new, unused folder path for one run of the job ``name``."""
     return f"{checkpoint_root(spark)}/pitwall/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the checkpoint directory.
+
+    Jobs that run several actions over one expensive result (fitting a
+    pipeline of estimators, several aggregates) use this to cut the lineage,
+    so each action scans the stored rows instead of recomputing them, and a
+    lost executor costs a re-read, not a recomputation from the raw tables.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
