@@ -28,6 +28,10 @@ WEATHER_TIE_ORDER = ("air_temp", "humidity", "pressure", "track_temp", "wind_spe
 
 KEY = ("session_key", "driver_number")
 
+# The as-of weather match works on 15-minute slices of the session clock, so a
+# session is spread over many tasks however many laps it holds.
+WEATHER_BUCKET_MS = 15 * 60 * 1000
+
 NUMERIC_FEATURES = (
     "lap_time_mean", "pit_out_time_mean", "pit_in_time_mean", "sector1_time_mean",
     "sector1_time_max", "sector1_time_min", "speed_i1_mean", "speed_i1_max", "speed_i1_min",
@@ -60,6 +64,7 @@ def laps_with_weather(laps: DataFrame, weather: DataFrame) -> DataFrame:
         right_cols=WEATHER_FIELDS,
         tie_order=[F.col(c) for c in WEATHER_TIE_ORDER],
         match_name="_w",
+        bucket_width=WEATHER_BUCKET_MS,
     )
     return joined.select(
         *laps.columns,
