@@ -11,7 +11,7 @@ JOBS = sorted(reference_sql())
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
     job = getattr(catalog, name)
