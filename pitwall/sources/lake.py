@@ -229,7 +229,10 @@ def ingest_raw_sessions(
         rows = current(tables[name], name).join(kept.select("session_key"), "session_key", "left_semi")
         path = f"{out}/{kind}"
         (
-            rows.write.mode("overwrite")
+            # Rows of one partition directory meet in few tasks, so each
+            # directory gets a few files; adaptive execution splits a hot one.
+            rows.hint("rebalance", "year", "session", "event_slug")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "session", "event_slug")
             .parquet(path)
