@@ -1,4 +1,5 @@
 -- Every current lap with its session's latest weather sample at or before the lap's end.
+-- NaN is found by its text: a NaN test on a column can be folded away by Parquet statistics.
 WITH ll AS (
   SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
 ), cl AS (
@@ -9,7 +10,7 @@ WITH ll AS (
   SELECT DISTINCT w.* FROM weather w JOIN wl USING (session_key, collected_at)
 ), ws AS (
   SELECT session_key, Time, AirTemp AS air_temp,
-         CASE WHEN isnan(Humidity) THEN NULL ELSE Humidity END AS humidity,
+         CASE WHEN CAST(Humidity AS VARCHAR) LIKE '%nan' THEN NULL ELSE Humidity END AS humidity,
          Pressure AS pressure, Rainfall AS rainfall, TrackTemp AS track_temp,
          WindDirection AS wind_direction, WindSpeed AS wind_speed
   FROM cw WHERE Time IS NOT NULL

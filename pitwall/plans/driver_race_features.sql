@@ -1,4 +1,5 @@
 -- One feature row per driver and race: lap pace, as-of weather, flags, tyres, result and form.
+-- NaN is found by its text: a NaN test on a column can be folded away by Parquet statistics.
 WITH ll AS (
   SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
 ), cl AS (
@@ -9,7 +10,7 @@ WITH ll AS (
   SELECT DISTINCT w.* FROM weather w JOIN wl USING (session_key, collected_at) WHERE w.session = 'r'
 ), ws AS (
   SELECT session_key, Time, AirTemp AS air_temp,
-         CASE WHEN isnan(Humidity) THEN NULL ELSE Humidity END AS humidity,
+         CASE WHEN CAST(Humidity AS VARCHAR) LIKE '%nan' THEN NULL ELSE Humidity END AS humidity,
          Pressure AS pressure, Rainfall AS rainfall, TrackTemp AS track_temp,
          WindDirection AS wind_direction, WindSpeed AS wind_speed
   FROM cw WHERE Time IS NOT NULL
@@ -21,9 +22,9 @@ WITH ll AS (
   SELECT l.session_key, l.series, l.year, l.DriverNumber AS driver_number, l.LapNumber AS lap_number,
          l.LapTime / 1e6 AS lap_time_ms, l.PitOutTime / 1e6 AS pit_out_time_ms,
          l.PitInTime / 1e6 AS pit_in_time_ms, l.Sector1Time / 1e6 AS sector1_time_ms,
-         CASE WHEN isnan(l.SpeedI1) THEN NULL ELSE l.SpeedI1 END AS speed_i1,
+         CASE WHEN CAST(l.SpeedI1 AS VARCHAR) LIKE '%nan' THEN NULL ELSE l.SpeedI1 END AS speed_i1,
          l.FreshTyre AS fresh_tyre, l.IsPersonalBest AS is_personal_best, l.Deleted AS deleted,
-         CASE WHEN isnan(l.Stint) THEN NULL ELSE l.Stint END AS stint,
+         CASE WHEN CAST(l.Stint AS VARCHAR) LIKE '%nan' THEN NULL ELSE l.Stint END AS stint,
          l.TyreLife AS tyre_life, l.Compound AS compound, l.TrackStatus AS track_status,
          w.air_temp, w.humidity, w.pressure, w.rainfall, w.track_temp, w.wind_direction, w.wind_speed
   FROM cl l ASOF LEFT JOIN one w ON l.session_key = w.session_key AND l.Time >= w.Time

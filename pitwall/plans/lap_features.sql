@@ -1,4 +1,5 @@
 -- Per-lap race features of the latest fetch of every race.
+-- NaN is found by its text: a NaN test on a column can be folded away by Parquet statistics.
 WITH latest AS (
   SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
 ), cur AS (
@@ -6,14 +7,14 @@ WITH latest AS (
 ), typed AS (
   SELECT session_key, series, year, event_slug, DriverNumber AS driver_number, Driver AS driver,
          Team AS team, CAST(LapNumber AS INTEGER) AS lap_number, CAST(Stint AS INTEGER) AS stint,
-         CAST(CASE WHEN isnan(Position) THEN NULL ELSE Position END AS INTEGER) AS position,
-         CAST(CASE WHEN isnan(TyreLife) THEN NULL ELSE TyreLife END AS INTEGER) AS tyre_life,
+         CAST(CASE WHEN CAST(Position AS VARCHAR) LIKE '%nan' THEN NULL ELSE Position END AS INTEGER) AS position,
+         CAST(CASE WHEN CAST(TyreLife AS VARCHAR) LIKE '%nan' THEN NULL ELSE TyreLife END AS INTEGER) AS tyre_life,
          Compound AS compound, TrackStatus AS track_status,
          Time / 1e6 AS time_ms, LapTime / 1e6 AS lap_time_ms,
          Sector1Time / 1e6 AS sector1_time_ms, Sector2Time / 1e6 AS sector2_time_ms,
          Sector3Time / 1e6 AS sector3_time_ms, PitInTime / 1e6 AS pit_in_time_ms,
          PitOutTime / 1e6 AS pit_out_time_ms,
-         CASE WHEN isnan(SpeedI1) THEN NULL ELSE SpeedI1 END AS speed_i1
+         CASE WHEN CAST(SpeedI1 AS VARCHAR) LIKE '%nan' THEN NULL ELSE SpeedI1 END AS speed_i1
   FROM cur
 ), f AS (
   SELECT *,

@@ -1,4 +1,5 @@
 -- Places gained, lost and net between consecutive positioned laps per driver and race.
+-- NaN is found by its text: a NaN test on a column can be folded away by Parquet statistics.
 WITH ll AS (
   SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
 ), cur AS (
@@ -6,7 +7,7 @@ WITH ll AS (
 ), steps AS (
   SELECT session_key, DriverNumber,
          lag(Position) OVER (PARTITION BY session_key, DriverNumber ORDER BY LapNumber) - Position AS up
-  FROM cur WHERE Position IS NOT NULL AND NOT isnan(Position)
+  FROM cur WHERE Position IS NOT NULL AND CAST(Position AS VARCHAR) NOT LIKE '%nan'
 ), drivers AS (
   SELECT DISTINCT session_key, DriverNumber FROM cur
 ), agg AS (

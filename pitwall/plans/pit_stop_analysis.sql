@@ -1,4 +1,5 @@
 -- Pit stops, mean pit-lane time and compounds in stint order per driver and race.
+-- NaN is found by its text: a NaN test on a column can be folded away by Parquet statistics.
 WITH ll AS (
   SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
 ), cur AS (
@@ -10,7 +11,7 @@ WITH ll AS (
   WHERE a.PitInTime IS NOT NULL AND b.PitOutTime IS NOT NULL
 ), firsts AS (
   SELECT session_key, DriverNumber, Stint, Compound FROM cur
-  WHERE Stint IS NOT NULL AND NOT isnan(Stint) AND Compound IS NOT NULL
+  WHERE Stint IS NOT NULL AND CAST(Stint AS VARCHAR) NOT LIKE '%nan' AND Compound IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY session_key, DriverNumber, Stint ORDER BY LapNumber) = 1
 ), comp AS (
   SELECT session_key, DriverNumber, string_agg(Compound, '>' ORDER BY Stint) AS compounds

@@ -1,8 +1,9 @@
 -- Compound, lap span, laps, pace without pit laps and end tyre age per driver, race and stint.
+-- NaN is found by its text: a NaN test on a column can be folded away by Parquet statistics.
 WITH ll AS (
   SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
 ), cur AS (
-  SELECT DISTINCT l.* FROM laps l JOIN ll USING (session_key, collected_at) WHERE l.session = 'r' AND l.Stint IS NOT NULL AND NOT isnan(l.Stint)
+  SELECT DISTINCT l.* FROM laps l JOIN ll USING (session_key, collected_at) WHERE l.session = 'r' AND l.Stint IS NOT NULL AND CAST(l.Stint AS VARCHAR) NOT LIKE '%nan'
 ), ends AS (
   SELECT session_key, DriverNumber, Stint,
          first(Compound ORDER BY LapNumber) AS compound,

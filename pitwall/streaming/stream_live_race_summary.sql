@@ -1,11 +1,12 @@
 -- The live race summary once every lap has streamed in.
+-- NaN is found by its text: a NaN test on a column can be folded away by Parquet statistics.
 WITH ll AS (
   SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
 ), cur AS (
   SELECT DISTINCT l.* FROM laps l JOIN ll USING (session_key, collected_at) WHERE l.session = 'r'
 ), lastpos AS (
   SELECT session_key, DriverNumber, CAST(Position AS INTEGER) AS last_position FROM cur
-  WHERE Position IS NOT NULL AND NOT isnan(Position)
+  WHERE Position IS NOT NULL AND CAST(Position AS VARCHAR) NOT LIKE '%nan'
   QUALIFY row_number() OVER (PARTITION BY session_key, DriverNumber ORDER BY LapNumber DESC) = 1
 )
 SELECT c.session_key, c.DriverNumber AS driver_number, count(DISTINCT c.LapNumber) AS laps_completed,
