@@ -38,11 +38,20 @@ def latest_fetch(
     no session has to fit in one task. Without ``row_keys`` whole rows are
     compared.
     """
-    latest = df.groupBy(session_col).agg(F.max(fetch_col).alias(fetch_col))
-    kept = df.join(latest, [session_col, fetch_col], "left_semi")
+    kept = latest_rows(df, session_col, fetch_col)
     return kept.dropDuplicates(list(row_keys)) if row_keys else kept.distinct()
 
 
+def latest_rows(df: DataFrame, session_col: str = "session_key", fetch_col: str = "collected_at") -> DataFrame:
+    """Rows of each session's latest fetch, exact repeats kept.
+
+    Enough for aggregates that repeats cannot change (min, max, distinct
+    keys), and cheaper: no de-duplicating shuffle of the rows.
+    """
+    latest = df.groupBy(session_col).agg(F.max(fetch_col).alias(fetch_col))
+    return df.join(latest, [session_col, fetch_col], "left_semi")
+
+
 def races(df: DataFrame, session_type: str = "r", session_col: str = "session") -> DataFrame:
     """Rows of one session type, races by default; pushed down to the scan."""
     return df.where(F.col(session_col) == session_type)

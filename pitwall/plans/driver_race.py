@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import to_int
 from pitwall.operators.asof import asof_backward
-from pitwall.operators.current import current
+from pitwall.operators.current import current, latest_rows, races
 from pitwall.operators.form import driver_form, race_starts
 from pitwall.sources.raw import typed_laps, typed_weather
 
@@ -124,6 +124,6 @@ def driver_race_features(laps: DataFrame, weather: DataFrame, results: DataFrame
     summary = driver_summary(laps_with_weather(tl, tw))
 
     res = race_results(results, session_type)
-    form = driver_form(res, race_starts(cur_laps), win_cutoff=win_cutoff)
+    form = driver_form(res, race_starts(latest_rows(races(laps, session_type))), win_cutoff=win_cutoff)
     outcome = res.join(form.drop("series"), list(KEY), "left").drop("series")
     return summary.join(outcome, list(KEY), "left").select(*DRIVER_RACE_COLUMNS)
