@@ -49,12 +49,11 @@ def write_by_season(df: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite commits each season directory as a whole, so a
     rerun after a stop rewrites the same seasons and leaves all others alone.
-    Rebalancing by season first keeps the file count per season near the data
-    size over the target partition size, not the number of upstream tasks.
+    With a handful of seasons each task writes at most one file per season, so
+    no extra shuffle is spent on grouping rows by season first.
     """
     (
-        df.hint("rebalance", "year")
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(path)

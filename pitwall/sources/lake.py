@@ -229,8 +229,9 @@ def ingest_raw_sessions(
         rows = current(tables[name], name).join(kept.select("session_key"), "session_key", "left_semi")
         path = f"{out}/{kind}"
         (
-            # Rows of one partition directory meet in few tasks, so each
-            # directory gets a few files; adaptive execution splits a hot one.
+            # Thousands of (season, session, event) directories: without this
+            # every task would write a file into each. Rebalancing brings a
+            # directory's rows to few tasks; adaptive execution splits a hot one.
             rows.hint("rebalance", "year", "session", "event_slug")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -89,7 +89,6 @@ class CurrentStore:
         kept = kept.dropDuplicates(self.row_keys) if self.row_keys else kept.distinct()
         (
             kept.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .hint("rebalance", "year")
             .sortWithinPartitions("session_key")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", BATCH).parquet(self.rows_path)
