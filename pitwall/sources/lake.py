@@ -166,26 +166,30 @@ def lake_inventory(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     ``paths`` maps each table name to its stored dataset. A file's bytes are
     shared among its rows, so a file that holds many seasons is split fairly.
-    The detail aggregate is partial per task; the roll-up runs over its few
-    rows.
+    Rows are first counted per file and session (a partial aggregate), so only
+    those counts, never the rows, are shuffled and joined to the file totals;
+    the roll-up runs over the few detail rows.
     """
     parts = []
     for name, path in paths.items():
-        df = spark.read.parquet(path).select(
-            "session_key", "year", "session",
-            F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_b"),
+        per_group = (
+            spark.read.parquet(path)
+            .select("session_key", "year", "session",
+                    F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_b"))
+            .groupBy("_f", "_b", "session_key", "year", "session")
+            .agg(F.count(F.lit(1)).alias("_n"))
         )
-        per_file = df.groupBy("_f").agg(F.count(F.lit(1)).alias("_n"))
+        per_file = per_group.groupBy("_f").agg(F.sum("_n").alias("_total"))
         parts.append(
-            df.join(per_file, "_f").select(
-                "session_key", "year",
+            per_group.join(per_file, "_f").select(
+                "session_key", "year", "_n",
                 F.concat_ws("_", "session", F.lit(KINDS[name])).alias("kind"),
-                (F.col("_b") / F.col("_n")).alias("_bytes"),
+                (F.col("_b") * F.col("_n") / F.col("_total")).alias("_bytes"),
             )
         )
     detail = _union(parts).groupBy("year", "kind").agg(
         F.count_distinct("session_key").alias("num_sessions"),
-        F.count(F.lit(1)).alias("num_rows"),
+        F.sum("_n").alias("num_rows"),
         F.sum("_bytes").alias("_bytes"),
     )
     return detail.rollup("year", "kind").agg(
