@@ -34,6 +34,8 @@ from pitwall.operators.current import ROW_KEYS
 from pitwall.sources.raw import SCHEMAS, conform
 
 BATCH = "_batch"
+# Most session keys a batch's reads push into the Parquet scan as literals.
+PUSHED_KEYS = 10_000
 
 
 def _struct(table: str):
@@ -101,12 +103,23 @@ class CurrentStore:
         return newest.select("session_key")
 
     def current(self, sessions: DataFrame | None = None) -> DataFrame:
-        """Current rows of every stored session (or only of ``sessions``)."""
+        """Current rows of every stored session (or only of ``sessions``).
+
+        A micro-batch touches few sessions: up to ``PUSHED_KEYS`` of them are
+        pushed into the scan as a literal IN filter, so Parquet statistics of
+        the session-sorted files skip the rest of the stored table; more than
+        that fall back to a semi-join.
+        """
         rows = self.spark.read.parquet(self.rows_path).drop(BATCH)
         latest = self.latest_fetches()
         if sessions is not None:
-            rows = rows.join(sessions, "session_key", "left_semi")
-            latest = latest.join(sessions, "session_key", "left_semi")
+            keys = [r[0] for r in sessions.select("session_key").distinct().limit(PUSHED_KEYS + 1).collect()]
+            if len(keys) <= PUSHED_KEYS:
+                rows = rows.where(F.col("session_key").isin(keys))
+                latest = latest.where(F.col("session_key").isin(keys))
+            else:
+                rows = rows.join(sessions, "session_key", "left_semi")
+                latest = latest.join(sessions, "session_key", "left_semi")
         kept = rows.join(latest.withColumnRenamed("_latest", "collected_at"),
                          ["session_key", "collected_at"], "left_semi")
         kept = kept.dropDuplicates(self.row_keys) if self.row_keys else kept.distinct()
