@@ -1,0 +1,1193 @@
+-- Pearson correlation of every ordered pair of numeric driver-race features over labelled,
+-- mean-filled rows; diagonal 1.0, NULL when either column is constant. One branch per pair.
+WITH drf AS (
+WITH ll AS (
+  SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
+), cl AS (
+  SELECT DISTINCT l.* FROM laps l JOIN ll USING (session_key, collected_at) WHERE l.session = 'r'
+), wl AS (
+  SELECT session_key, max(collected_at) AS collected_at FROM weather GROUP BY session_key
+), cw AS (
+  SELECT DISTINCT w.* FROM weather w JOIN wl USING (session_key, collected_at) WHERE w.session = 'r'
+), ws AS (
+  SELECT session_key, Time, AirTemp AS air_temp,
+         CASE WHEN CAST(Humidity AS VARCHAR) LIKE '%nan' THEN NULL ELSE Humidity END AS humidity,
+         Pressure AS pressure, Rainfall AS rainfall, TrackTemp AS track_temp,
+         WindDirection AS wind_direction, WindSpeed AS wind_speed
+  FROM cw WHERE Time IS NOT NULL
+), one AS (
+  SELECT * FROM ws
+  QUALIFY row_number() OVER (PARTITION BY session_key, Time
+                             ORDER BY air_temp DESC, humidity DESC NULLS LAST, pressure DESC) = 1
+), lw AS (
+  SELECT l.session_key, l.series, l.year, l.DriverNumber AS driver_number, l.LapNumber AS lap_number,
+         l.LapTime / 1e6 AS lap_time_ms, l.PitOutTime / 1e6 AS pit_out_time_ms,
+         l.PitInTime / 1e6 AS pit_in_time_ms, l.Sector1Time / 1e6 AS sector1_time_ms,
+         CASE WHEN CAST(l.SpeedI1 AS VARCHAR) LIKE '%nan' THEN NULL ELSE l.SpeedI1 END AS speed_i1,
+         l.FreshTyre AS fresh_tyre, l.IsPersonalBest AS is_personal_best, l.Deleted AS deleted,
+         CASE WHEN CAST(l.Stint AS VARCHAR) LIKE '%nan' THEN NULL ELSE l.Stint END AS stint,
+         l.TyreLife AS tyre_life, l.Compound AS compound, l.TrackStatus AS track_status,
+         w.air_temp, w.humidity, w.pressure, w.rainfall, w.track_temp, w.wind_direction, w.wind_speed
+  FROM cl l ASOF LEFT JOIN one w ON l.session_key = w.session_key AND l.Time >= w.Time
+), firsts AS (
+  SELECT session_key, driver_number, compound AS compound_first, track_status AS track_status_first
+  FROM lw QUALIFY row_number() OVER (PARTITION BY session_key, driver_number ORDER BY lap_number) = 1
+), summary AS (
+  SELECT session_key, series, year, driver_number,
+         avg(lap_time_ms) AS lap_time_mean, avg(pit_out_time_ms) AS pit_out_time_mean,
+         avg(pit_in_time_ms) AS pit_in_time_mean, avg(sector1_time_ms) AS sector1_time_mean,
+         max(sector1_time_ms) AS sector1_time_max, min(sector1_time_ms) AS sector1_time_min,
+         avg(speed_i1) AS speed_i1_mean, max(speed_i1) AS speed_i1_max, min(speed_i1) AS speed_i1_min,
+         avg(air_temp) AS air_temp_mean, avg(humidity) AS humidity_mean, avg(pressure) AS pressure_mean,
+         avg(track_temp) AS track_temp_mean, avg(wind_speed) AS wind_speed_mean,
+         avg(CASE WHEN rainfall THEN 1.0 ELSE 0.0 END) AS rainfall_mean,
+         avg(CASE WHEN fresh_tyre THEN 1.0 ELSE 0.0 END) AS fresh_tyre_mean,
+         count(CASE WHEN is_personal_best THEN 1 END) AS is_personal_best_sum,
+         count(CASE WHEN deleted THEN 1 END) AS deleted_sum,
+         count(DISTINCT stint) AS stint_nunique,
+         count(DISTINCT wind_direction) AS wind_direction_nunique,
+         CASE WHEN count(CASE WHEN tyre_life = 1 THEN 1 END) > 0
+              THEN count(CASE WHEN tyre_life = 1 THEN 1 END) END AS tyre_change_count
+  FROM lw GROUP BY session_key, series, year, driver_number
+), rl AS (
+  SELECT session_key, max(collected_at) AS collected_at FROM session_results GROUP BY session_key
+), res AS (
+  SELECT DISTINCT r.* FROM session_results r JOIN rl USING (session_key, collected_at) WHERE r.session = 'r'
+), starts AS (
+  SELECT session_key, min(LapStartDate) AS start FROM cl WHERE LapStartDate IS NOT NULL GROUP BY session_key
+), ordered AS (
+  SELECT r.session_key, r.series, r.DriverNumber AS driver_number, r.Position AS position,
+         r.TeamId AS team_id, s.start
+  FROM res r LEFT JOIN starts s USING (session_key)
+), form AS (
+  SELECT a.session_key, a.driver_number, CAST(a.position AS INTEGER) AS position, a.team_id,
+         count(b.session_key) AS experience,
+         CASE WHEN count(b.session_key) = 0 THEN 0.0
+              ELSE count(CASE WHEN b.position <= 10 THEN 1 END) / count(b.session_key) END AS win_rate
+  FROM ordered a LEFT JOIN ordered b
+    ON a.series = b.series AND a.driver_number = b.driver_number
+   AND (b.start < a.start OR (b.start = a.start AND b.session_key < a.session_key))
+  GROUP BY a.session_key, a.driver_number, a.position, a.team_id
+)
+SELECT s.session_key, s.series, s.year, s.driver_number,
+       lap_time_mean, pit_out_time_mean, pit_in_time_mean, sector1_time_mean, sector1_time_max,
+       sector1_time_min, speed_i1_mean, speed_i1_max, speed_i1_min, air_temp_mean, humidity_mean,
+       pressure_mean, track_temp_mean, wind_speed_mean, rainfall_mean, fresh_tyre_mean,
+       is_personal_best_sum, deleted_sum, stint_nunique, wind_direction_nunique,
+       f.compound_first, f.track_status_first, s.tyre_change_count,
+       o.position, o.team_id, o.experience, o.win_rate
+FROM summary s
+JOIN firsts f USING (session_key, driver_number)
+LEFT JOIN form o USING (session_key, driver_number)
+), rows AS (
+  SELECT CAST(lap_time_mean AS DOUBLE) AS lap_time_mean,
+         CAST(pit_out_time_mean AS DOUBLE) AS pit_out_time_mean,
+         CAST(pit_in_time_mean AS DOUBLE) AS pit_in_time_mean,
+         CAST(sector1_time_mean AS DOUBLE) AS sector1_time_mean,
+         CAST(sector1_time_max AS DOUBLE) AS sector1_time_max,
+         CAST(sector1_time_min AS DOUBLE) AS sector1_time_min,
+         CAST(speed_i1_mean AS DOUBLE) AS speed_i1_mean,
+         CAST(speed_i1_max AS DOUBLE) AS speed_i1_max,
+         CAST(speed_i1_min AS DOUBLE) AS speed_i1_min,
+         CAST(air_temp_mean AS DOUBLE) AS air_temp_mean,
+         CAST(humidity_mean AS DOUBLE) AS humidity_mean,
+         CAST(pressure_mean AS DOUBLE) AS pressure_mean,
+         CAST(track_temp_mean AS DOUBLE) AS track_temp_mean,
+         CAST(wind_speed_mean AS DOUBLE) AS wind_speed_mean,
+         CAST(rainfall_mean AS DOUBLE) AS rainfall_mean,
+         CAST(fresh_tyre_mean AS DOUBLE) AS fresh_tyre_mean,
+         CAST(is_personal_best_sum AS DOUBLE) AS is_personal_best_sum,
+         CAST(deleted_sum AS DOUBLE) AS deleted_sum,
+         CAST(stint_nunique AS DOUBLE) AS stint_nunique,
+         CAST(wind_direction_nunique AS DOUBLE) AS wind_direction_nunique,
+         CAST(coalesce(tyre_change_count, 0) AS DOUBLE) AS tyre_change_count,
+         CAST(experience AS DOUBLE) AS experience,
+         CAST(win_rate AS DOUBLE) AS win_rate,
+         CAST(CASE WHEN position <= 5 THEN 0 WHEN position <= 10 THEN 1 WHEN position <= 15 THEN 2 ELSE 3 END AS DOUBLE) AS position_group
+  FROM drf WHERE position IS NOT NULL
+), means AS (
+  SELECT avg(lap_time_mean) AS lap_time_mean, avg(pit_out_time_mean) AS pit_out_time_mean, avg(pit_in_time_mean) AS pit_in_time_mean, avg(sector1_time_mean) AS sector1_time_mean, avg(sector1_time_max) AS sector1_time_max, avg(sector1_time_min) AS sector1_time_min, avg(speed_i1_mean) AS speed_i1_mean, avg(speed_i1_max) AS speed_i1_max, avg(speed_i1_min) AS speed_i1_min, avg(air_temp_mean) AS air_temp_mean, avg(humidity_mean) AS humidity_mean, avg(pressure_mean) AS pressure_mean, avg(track_temp_mean) AS track_temp_mean, avg(wind_speed_mean) AS wind_speed_mean, avg(rainfall_mean) AS rainfall_mean, avg(fresh_tyre_mean) AS fresh_tyre_mean, avg(is_personal_best_sum) AS is_personal_best_sum, avg(deleted_sum) AS deleted_sum, avg(stint_nunique) AS stint_nunique, avg(wind_direction_nunique) AS wind_direction_nunique, avg(tyre_change_count) AS tyre_change_count, avg(experience) AS experience, avg(win_rate) AS win_rate FROM rows
+), filled AS (
+  SELECT coalesce(r.lap_time_mean, m.lap_time_mean) AS lap_time_mean,
+         coalesce(r.pit_out_time_mean, m.pit_out_time_mean) AS pit_out_time_mean,
+         coalesce(r.pit_in_time_mean, m.pit_in_time_mean) AS pit_in_time_mean,
+         coalesce(r.sector1_time_mean, m.sector1_time_mean) AS sector1_time_mean,
+         coalesce(r.sector1_time_max, m.sector1_time_max) AS sector1_time_max,
+         coalesce(r.sector1_time_min, m.sector1_time_min) AS sector1_time_min,
+         coalesce(r.speed_i1_mean, m.speed_i1_mean) AS speed_i1_mean,
+         coalesce(r.speed_i1_max, m.speed_i1_max) AS speed_i1_max,
+         coalesce(r.speed_i1_min, m.speed_i1_min) AS speed_i1_min,
+         coalesce(r.air_temp_mean, m.air_temp_mean) AS air_temp_mean,
+         coalesce(r.humidity_mean, m.humidity_mean) AS humidity_mean,
+         coalesce(r.pressure_mean, m.pressure_mean) AS pressure_mean,
+         coalesce(r.track_temp_mean, m.track_temp_mean) AS track_temp_mean,
+         coalesce(r.wind_speed_mean, m.wind_speed_mean) AS wind_speed_mean,
+         coalesce(r.rainfall_mean, m.rainfall_mean) AS rainfall_mean,
+         coalesce(r.fresh_tyre_mean, m.fresh_tyre_mean) AS fresh_tyre_mean,
+         coalesce(r.is_personal_best_sum, m.is_personal_best_sum) AS is_personal_best_sum,
+         coalesce(r.deleted_sum, m.deleted_sum) AS deleted_sum,
+         coalesce(r.stint_nunique, m.stint_nunique) AS stint_nunique,
+         coalesce(r.wind_direction_nunique, m.wind_direction_nunique) AS wind_direction_nunique,
+         coalesce(r.tyre_change_count, m.tyre_change_count) AS tyre_change_count,
+         coalesce(r.experience, m.experience) AS experience,
+         coalesce(r.win_rate, m.win_rate) AS win_rate,
+         r.position_group
+  FROM rows r, means m
+)
+SELECT 'lap_time_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'lap_time_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_out_time_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pit_in_time_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'sector1_time_max' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_max' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'sector1_time_min' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'sector1_time_min' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'speed_i1_max' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_max' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'speed_i1_min' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'speed_i1_min' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'air_temp_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'humidity_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'pressure_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'track_temp_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_speed_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'rainfall_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'fresh_tyre_mean' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'is_personal_best_sum' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'deleted_sum' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'deleted_sum' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'stint_nunique' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'stint_nunique' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'wind_direction_nunique' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'tyre_change_count' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'tyre_change_count' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(experience, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(experience, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(experience, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(experience, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(experience, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(experience, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(experience, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(experience, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(experience, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(experience, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'experience' AS feature_a, 'experience' AS feature_b, CAST(1.0 AS DOUBLE) AS r
+UNION ALL
+SELECT 'experience' AS feature_a, 'win_rate' AS feature_b, CAST(CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(win_rate) > 0 THEN greatest(-1.0, least(1.0, corr(experience, win_rate))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'lap_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(lap_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, lap_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'pit_out_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(pit_out_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, pit_out_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'pit_in_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(pit_in_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, pit_in_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'sector1_time_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(sector1_time_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, sector1_time_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'sector1_time_max' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(sector1_time_max) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, sector1_time_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'sector1_time_min' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(sector1_time_min) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, sector1_time_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'speed_i1_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(speed_i1_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, speed_i1_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'speed_i1_max' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(speed_i1_max) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, speed_i1_max))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'speed_i1_min' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(speed_i1_min) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, speed_i1_min))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'air_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(air_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, air_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'humidity_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(humidity_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, humidity_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'pressure_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(pressure_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, pressure_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'track_temp_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(track_temp_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, track_temp_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'wind_speed_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(wind_speed_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, wind_speed_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'rainfall_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(rainfall_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, rainfall_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'fresh_tyre_mean' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(fresh_tyre_mean) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, fresh_tyre_mean))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'is_personal_best_sum' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(is_personal_best_sum) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, is_personal_best_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'deleted_sum' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(deleted_sum) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, deleted_sum))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'stint_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(stint_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, stint_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'wind_direction_nunique' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(wind_direction_nunique) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, wind_direction_nunique))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'tyre_change_count' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(tyre_change_count) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, tyre_change_count))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'experience' AS feature_b, CAST(CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(experience) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, experience))) END AS DOUBLE) AS r FROM filled
+UNION ALL
+SELECT 'win_rate' AS feature_a, 'win_rate' AS feature_b, CAST(1.0 AS DOUBLE) AS r

@@ -1,0 +1,161 @@
+-- Correlation of every numeric driver-race feature with the finishing band over labelled,
+-- mean-filled rows; NULL when either side is constant. Embeds the driver-race feature query.
+WITH drf AS (
+WITH ll AS (
+  SELECT session_key, max(collected_at) AS collected_at FROM laps GROUP BY session_key
+), cl AS (
+  SELECT DISTINCT l.* FROM laps l JOIN ll USING (session_key, collected_at) WHERE l.session = 'r'
+), wl AS (
+  SELECT session_key, max(collected_at) AS collected_at FROM weather GROUP BY session_key
+), cw AS (
+  SELECT DISTINCT w.* FROM weather w JOIN wl USING (session_key, collected_at) WHERE w.session = 'r'
+), ws AS (
+  SELECT session_key, Time, AirTemp AS air_temp,
+         CASE WHEN CAST(Humidity AS VARCHAR) LIKE '%nan' THEN NULL ELSE Humidity END AS humidity,
+         Pressure AS pressure, Rainfall AS rainfall, TrackTemp AS track_temp,
+         WindDirection AS wind_direction, WindSpeed AS wind_speed
+  FROM cw WHERE Time IS NOT NULL
+), one AS (
+  SELECT * FROM ws
+  QUALIFY row_number() OVER (PARTITION BY session_key, Time
+                             ORDER BY air_temp DESC, humidity DESC NULLS LAST, pressure DESC) = 1
+), lw AS (
+  SELECT l.session_key, l.series, l.year, l.DriverNumber AS driver_number, l.LapNumber AS lap_number,
+         l.LapTime / 1e6 AS lap_time_ms, l.PitOutTime / 1e6 AS pit_out_time_ms,
+         l.PitInTime / 1e6 AS pit_in_time_ms, l.Sector1Time / 1e6 AS sector1_time_ms,
+         CASE WHEN CAST(l.SpeedI1 AS VARCHAR) LIKE '%nan' THEN NULL ELSE l.SpeedI1 END AS speed_i1,
+         l.FreshTyre AS fresh_tyre, l.IsPersonalBest AS is_personal_best, l.Deleted AS deleted,
+         CASE WHEN CAST(l.Stint AS VARCHAR) LIKE '%nan' THEN NULL ELSE l.Stint END AS stint,
+         l.TyreLife AS tyre_life, l.Compound AS compound, l.TrackStatus AS track_status,
+         w.air_temp, w.humidity, w.pressure, w.rainfall, w.track_temp, w.wind_direction, w.wind_speed
+  FROM cl l ASOF LEFT JOIN one w ON l.session_key = w.session_key AND l.Time >= w.Time
+), firsts AS (
+  SELECT session_key, driver_number, compound AS compound_first, track_status AS track_status_first
+  FROM lw QUALIFY row_number() OVER (PARTITION BY session_key, driver_number ORDER BY lap_number) = 1
+), summary AS (
+  SELECT session_key, series, year, driver_number,
+         avg(lap_time_ms) AS lap_time_mean, avg(pit_out_time_ms) AS pit_out_time_mean,
+         avg(pit_in_time_ms) AS pit_in_time_mean, avg(sector1_time_ms) AS sector1_time_mean,
+         max(sector1_time_ms) AS sector1_time_max, min(sector1_time_ms) AS sector1_time_min,
+         avg(speed_i1) AS speed_i1_mean, max(speed_i1) AS speed_i1_max, min(speed_i1) AS speed_i1_min,
+         avg(air_temp) AS air_temp_mean, avg(humidity) AS humidity_mean, avg(pressure) AS pressure_mean,
+         avg(track_temp) AS track_temp_mean, avg(wind_speed) AS wind_speed_mean,
+         avg(CASE WHEN rainfall THEN 1.0 ELSE 0.0 END) AS rainfall_mean,
+         avg(CASE WHEN fresh_tyre THEN 1.0 ELSE 0.0 END) AS fresh_tyre_mean,
+         count(CASE WHEN is_personal_best THEN 1 END) AS is_personal_best_sum,
+         count(CASE WHEN deleted THEN 1 END) AS deleted_sum,
+         count(DISTINCT stint) AS stint_nunique,
+         count(DISTINCT wind_direction) AS wind_direction_nunique,
+         CASE WHEN count(CASE WHEN tyre_life = 1 THEN 1 END) > 0
+              THEN count(CASE WHEN tyre_life = 1 THEN 1 END) END AS tyre_change_count
+  FROM lw GROUP BY session_key, series, year, driver_number
+), rl AS (
+  SELECT session_key, max(collected_at) AS collected_at FROM session_results GROUP BY session_key
+), res AS (
+  SELECT DISTINCT r.* FROM session_results r JOIN rl USING (session_key, collected_at) WHERE r.session = 'r'
+), starts AS (
+  SELECT session_key, min(LapStartDate) AS start FROM cl WHERE LapStartDate IS NOT NULL GROUP BY session_key
+), ordered AS (
+  SELECT r.session_key, r.series, r.DriverNumber AS driver_number, r.Position AS position,
+         r.TeamId AS team_id, s.start
+  FROM res r LEFT JOIN starts s USING (session_key)
+), form AS (
+  SELECT a.session_key, a.driver_number, CAST(a.position AS INTEGER) AS position, a.team_id,
+         count(b.session_key) AS experience,
+         CASE WHEN count(b.session_key) = 0 THEN 0.0
+              ELSE count(CASE WHEN b.position <= 10 THEN 1 END) / count(b.session_key) END AS win_rate
+  FROM ordered a LEFT JOIN ordered b
+    ON a.series = b.series AND a.driver_number = b.driver_number
+   AND (b.start < a.start OR (b.start = a.start AND b.session_key < a.session_key))
+  GROUP BY a.session_key, a.driver_number, a.position, a.team_id
+)
+SELECT s.session_key, s.series, s.year, s.driver_number,
+       lap_time_mean, pit_out_time_mean, pit_in_time_mean, sector1_time_mean, sector1_time_max,
+       sector1_time_min, speed_i1_mean, speed_i1_max, speed_i1_min, air_temp_mean, humidity_mean,
+       pressure_mean, track_temp_mean, wind_speed_mean, rainfall_mean, fresh_tyre_mean,
+       is_personal_best_sum, deleted_sum, stint_nunique, wind_direction_nunique,
+       f.compound_first, f.track_status_first, s.tyre_change_count,
+       o.position, o.team_id, o.experience, o.win_rate
+FROM summary s
+JOIN firsts f USING (session_key, driver_number)
+LEFT JOIN form o USING (session_key, driver_number)
+), rows AS (
+  SELECT CAST(lap_time_mean AS DOUBLE) AS lap_time_mean,
+         CAST(pit_out_time_mean AS DOUBLE) AS pit_out_time_mean,
+         CAST(pit_in_time_mean AS DOUBLE) AS pit_in_time_mean,
+         CAST(sector1_time_mean AS DOUBLE) AS sector1_time_mean,
+         CAST(sector1_time_max AS DOUBLE) AS sector1_time_max,
+         CAST(sector1_time_min AS DOUBLE) AS sector1_time_min,
+         CAST(speed_i1_mean AS DOUBLE) AS speed_i1_mean,
+         CAST(speed_i1_max AS DOUBLE) AS speed_i1_max,
+         CAST(speed_i1_min AS DOUBLE) AS speed_i1_min,
+         CAST(air_temp_mean AS DOUBLE) AS air_temp_mean,
+         CAST(humidity_mean AS DOUBLE) AS humidity_mean,
+         CAST(pressure_mean AS DOUBLE) AS pressure_mean,
+         CAST(track_temp_mean AS DOUBLE) AS track_temp_mean,
+         CAST(wind_speed_mean AS DOUBLE) AS wind_speed_mean,
+         CAST(rainfall_mean AS DOUBLE) AS rainfall_mean,
+         CAST(fresh_tyre_mean AS DOUBLE) AS fresh_tyre_mean,
+         CAST(is_personal_best_sum AS DOUBLE) AS is_personal_best_sum,
+         CAST(deleted_sum AS DOUBLE) AS deleted_sum,
+         CAST(stint_nunique AS DOUBLE) AS stint_nunique,
+         CAST(wind_direction_nunique AS DOUBLE) AS wind_direction_nunique,
+         CAST(coalesce(tyre_change_count, 0) AS DOUBLE) AS tyre_change_count,
+         CAST(experience AS DOUBLE) AS experience,
+         CAST(win_rate AS DOUBLE) AS win_rate,
+         CAST(CASE WHEN position <= 5 THEN 0 WHEN position <= 10 THEN 1 WHEN position <= 15 THEN 2 ELSE 3 END AS DOUBLE) AS position_group
+  FROM drf WHERE position IS NOT NULL
+), means AS (
+  SELECT avg(lap_time_mean) AS lap_time_mean, avg(pit_out_time_mean) AS pit_out_time_mean, avg(pit_in_time_mean) AS pit_in_time_mean, avg(sector1_time_mean) AS sector1_time_mean, avg(sector1_time_max) AS sector1_time_max, avg(sector1_time_min) AS sector1_time_min, avg(speed_i1_mean) AS speed_i1_mean, avg(speed_i1_max) AS speed_i1_max, avg(speed_i1_min) AS speed_i1_min, avg(air_temp_mean) AS air_temp_mean, avg(humidity_mean) AS humidity_mean, avg(pressure_mean) AS pressure_mean, avg(track_temp_mean) AS track_temp_mean, avg(wind_speed_mean) AS wind_speed_mean, avg(rainfall_mean) AS rainfall_mean, avg(fresh_tyre_mean) AS fresh_tyre_mean, avg(is_personal_best_sum) AS is_personal_best_sum, avg(deleted_sum) AS deleted_sum, avg(stint_nunique) AS stint_nunique, avg(wind_direction_nunique) AS wind_direction_nunique, avg(tyre_change_count) AS tyre_change_count, avg(experience) AS experience, avg(win_rate) AS win_rate FROM rows
+), filled AS (
+  SELECT coalesce(r.lap_time_mean, m.lap_time_mean) AS lap_time_mean,
+         coalesce(r.pit_out_time_mean, m.pit_out_time_mean) AS pit_out_time_mean,
+         coalesce(r.pit_in_time_mean, m.pit_in_time_mean) AS pit_in_time_mean,
+         coalesce(r.sector1_time_mean, m.sector1_time_mean) AS sector1_time_mean,
+         coalesce(r.sector1_time_max, m.sector1_time_max) AS sector1_time_max,
+         coalesce(r.sector1_time_min, m.sector1_time_min) AS sector1_time_min,
+         coalesce(r.speed_i1_mean, m.speed_i1_mean) AS speed_i1_mean,
+         coalesce(r.speed_i1_max, m.speed_i1_max) AS speed_i1_max,
+         coalesce(r.speed_i1_min, m.speed_i1_min) AS speed_i1_min,
+         coalesce(r.air_temp_mean, m.air_temp_mean) AS air_temp_mean,
+         coalesce(r.humidity_mean, m.humidity_mean) AS humidity_mean,
+         coalesce(r.pressure_mean, m.pressure_mean) AS pressure_mean,
+         coalesce(r.track_temp_mean, m.track_temp_mean) AS track_temp_mean,
+         coalesce(r.wind_speed_mean, m.wind_speed_mean) AS wind_speed_mean,
+         coalesce(r.rainfall_mean, m.rainfall_mean) AS rainfall_mean,
+         coalesce(r.fresh_tyre_mean, m.fresh_tyre_mean) AS fresh_tyre_mean,
+         coalesce(r.is_personal_best_sum, m.is_personal_best_sum) AS is_personal_best_sum,
+         coalesce(r.deleted_sum, m.deleted_sum) AS deleted_sum,
+         coalesce(r.stint_nunique, m.stint_nunique) AS stint_nunique,
+         coalesce(r.wind_direction_nunique, m.wind_direction_nunique) AS wind_direction_nunique,
+         coalesce(r.tyre_change_count, m.tyre_change_count) AS tyre_change_count,
+         coalesce(r.experience, m.experience) AS experience,
+         coalesce(r.win_rate, m.win_rate) AS win_rate,
+         r.position_group
+  FROM rows r, means m
+), target AS (
+SELECT 'lap_time_mean' AS feature, CASE WHEN stddev_samp(lap_time_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(lap_time_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'pit_out_time_mean' AS feature, CASE WHEN stddev_samp(pit_out_time_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(pit_out_time_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'pit_in_time_mean' AS feature, CASE WHEN stddev_samp(pit_in_time_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(pit_in_time_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'sector1_time_mean' AS feature, CASE WHEN stddev_samp(sector1_time_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'sector1_time_max' AS feature, CASE WHEN stddev_samp(sector1_time_max) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_max, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'sector1_time_min' AS feature, CASE WHEN stddev_samp(sector1_time_min) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(sector1_time_min, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'speed_i1_mean' AS feature, CASE WHEN stddev_samp(speed_i1_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'speed_i1_max' AS feature, CASE WHEN stddev_samp(speed_i1_max) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_max, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'speed_i1_min' AS feature, CASE WHEN stddev_samp(speed_i1_min) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(speed_i1_min, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'air_temp_mean' AS feature, CASE WHEN stddev_samp(air_temp_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(air_temp_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'humidity_mean' AS feature, CASE WHEN stddev_samp(humidity_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(humidity_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'pressure_mean' AS feature, CASE WHEN stddev_samp(pressure_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(pressure_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'track_temp_mean' AS feature, CASE WHEN stddev_samp(track_temp_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(track_temp_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'wind_speed_mean' AS feature, CASE WHEN stddev_samp(wind_speed_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(wind_speed_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'rainfall_mean' AS feature, CASE WHEN stddev_samp(rainfall_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(rainfall_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'fresh_tyre_mean' AS feature, CASE WHEN stddev_samp(fresh_tyre_mean) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(fresh_tyre_mean, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'is_personal_best_sum' AS feature, CASE WHEN stddev_samp(is_personal_best_sum) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(is_personal_best_sum, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'deleted_sum' AS feature, CASE WHEN stddev_samp(deleted_sum) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(deleted_sum, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'stint_nunique' AS feature, CASE WHEN stddev_samp(stint_nunique) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(stint_nunique, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'wind_direction_nunique' AS feature, CASE WHEN stddev_samp(wind_direction_nunique) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(wind_direction_nunique, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'tyre_change_count' AS feature, CASE WHEN stddev_samp(tyre_change_count) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(tyre_change_count, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'experience' AS feature, CASE WHEN stddev_samp(experience) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(experience, position_group))) END AS r FROM filled
+  UNION ALL SELECT 'win_rate' AS feature, CASE WHEN stddev_samp(win_rate) > 0 AND stddev_samp(position_group) > 0 THEN greatest(-1.0, least(1.0, corr(win_rate, position_group))) END AS r FROM filled
+)
+SELECT feature, r FROM target
