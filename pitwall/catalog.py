@@ -183,70 +183,87 @@ def asof_join_weather(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tyre_change_count(spark: SparkSession, base: str) -> DataFrame:
+    """Race laps on a brand-new tyre (tyre life 1) per driver and race, the tyre-change measure."""
     return reports.tyre_change_count(_read(spark, base, "laps"))
 
 
 def stint_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per driver, race and stint: total pit-out clock minus total pit-in clock, in ms."""
     return reports.stint_time(_read(spark, base, "laps"))
 
 
 def avg_stint_time(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of each driver's per-stint pit-out minus pit-in time over a race's stints."""
     return reports.avg_stint_time(_read(spark, base, "laps"))
 
 
 def category_mode(spark: SparkSession, base: str) -> DataFrame:
+    """Most frequent tyre compound and track status of each driver's race, ties to the smallest."""
     return reports.category_mode(_read(spark, base, "laps"))
 
 
 def pit_stop_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Pit stops, mean time in the pit lane and compounds in stint order per driver and race."""
     return reports.pit_stop_analysis(_read(spark, base, "laps"))
 
 
 def overtaking_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Places gained, lost and net between consecutive positioned laps per driver and race."""
     return reports.overtaking_metrics(_read(spark, base, "laps"))
 
 
 def compound_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Laps, mean pace and lap-time slope on tyre life per race and compound, pit laps left out."""
     return reports.compound_performance(_read(spark, base, "laps"))
 
 
 def weather_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Per race: wet-minus-dry lap pace and lap-time slope on track temperature, with as-of weather."""
     return reports.weather_impact(_read(spark, base, "laps"), _read(spark, base, "weather"))
 
 
 def driver_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """Standard deviation and coefficient of variation of lap and sector times per driver and race."""
     return reports.driver_consistency(_read(spark, base, "laps"))
 
 
 def stint_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Compound, lap span, laps, pace without pit laps and end tyre age per driver, race and stint."""
     return reports.stint_summary(_read(spark, base, "laps"))
 
 
 def fastest_laps_top_k(spark: SparkSession, base: str) -> DataFrame:
+    """The three fastest valid laps of every session (a top-k report: the limit is the feature)."""
     return reports.fastest_laps_top_k(_read(spark, base, "laps"), 3)
 
 
 def race_pace_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Drivers ranked by mean pace without pit laps in each race, against their finishing position."""
     return reports.race_pace_ranking(_read(spark, base, "laps"), _read(spark, base, "session_results"))
 
 
 def team_season_pace(spark: SparkSession, base: str) -> DataFrame:
+    """Race laps and mean gap to each race's fastest lap (%) per series, season and team."""
     return reports.team_season_pace(_read(spark, base, "laps"))
 
 
 def weather_session_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Weather profile of every session from its samples: count, means, extremes, wet share."""
     return reports.weather_session_summary(_read(spark, base, "weather"))
 
 
 def unmatched_weather_laps(spark: SparkSession, base: str) -> DataFrame:
+    """Laps per session that get no weather sample in the as-of match, by cause."""
     return reports.unmatched_weather_laps(_read(spark, base, "laps"), _read(spark, base, "weather"))
 
 
 def lap_time_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of race lap times per event (mergeable sketches)."""
     return reports.lap_time_quantiles_approx(_read(spark, base, "laps"))
 
 
 def approx_team_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct drivers and laps per team over every stored row (HyperLogLog)."""
     return reports.approx_team_reach(_read(spark, base, "laps"))
 
 
