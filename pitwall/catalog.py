@@ -247,6 +247,18 @@ def team_season_pace(spark: SparkSession, base: str) -> DataFrame:
     return reports.team_season_pace(_read(spark, base, "laps"))
 
 
+def team_reliability(spark: SparkSession, base: str) -> DataFrame:
+    """Race entries, classified finishes, retirements, retired share and most
+    frequent retirement cause per series, season and team."""
+    return res.team_reliability(_read(spark, base, "session_results"))
+
+
+def qualifying_pace(spark: SparkSession, base: str) -> DataFrame:
+    """Q1/Q2/Q3 and best qualifying time of every driver and qualifying session,
+    with the gap to the session's best time, for comparing one-lap pace with race pace."""
+    return res.qualifying_pace(_read(spark, base, "session_results"))
+
+
 def weather_session_summary(spark: SparkSession, base: str) -> DataFrame:
     """Weather profile of every session from its samples: count, means, extremes, wet share."""
     return reports.weather_session_summary(_read(spark, base, "weather"))
