@@ -288,6 +288,16 @@ def driver_race_features(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def driver_race_features_qualifying(spark: SparkSession, base: str) -> DataFrame:
+    """Driver-race features with the same weekend's qualifying position, best
+    time and gap to the best, so a model sees one-lap pace apart from the grid."""
+    results = _read(spark, base, "session_results")
+    features = driver_race.driver_race_features(_read(spark, base, "laps"), _read(spark, base, "weather"), results)
+    return features.join(res.weekend_qualifying(results), ["session_key", "driver_number"], "left").select(
+        *driver_race.DRIVER_RACE_COLUMNS, *res.QUALIFYING_FEATURES
+    )
+
+
 def _banded_rows(spark: SparkSession, base: str) -> DataFrame:
     """Driver-race rows with their band, computed once and stored for the fits that follow."""
     return storage.materialize(spark, prepare.with_band(driver_race_features(spark, base)))
