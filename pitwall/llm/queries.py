@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import mixing, quality_rules, shingle_join
+from pitwall.llm import license_scan, mixing, quality_rules, shingle_join, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,31 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def linked_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share at least 85 % of their four-word shingles, as components."""
     return shingle_join.link_similar(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def _held_out(doc_id: Column) -> Column:
+    """The third of all documents from which no toxicity label is learned."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from two thirds of the labels."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(~_held_out(F.col("doc_id")))
+    score = toxicity.fit_toxicity(docs.where(~_held_out(F.col("doc_id"))), labels).score(F.col("text"))
+    return docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document, with their places."""
+    return license_scan.scan_licenses(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding with all others, in steps of 1/1024."""
+    table = _table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    vectors = table.where(finite).select("vec_id", whole.alias("v"))
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0)
