@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import license_scan, mixing, quality_rules, shingle_join, toxicity, vector_search
+from pitwall.llm import byte_bpe, license_scan, mixing, quality_rules, resampling, shingle_join, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
     vectors = table.where(finite).select("vec_id", whole.alias("v"))
     return vector_search.top_inner_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks()
+    coded = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
+    written = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"),
+                        F.sha2(byte_bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents resampled to resemble those labelled good, as large a share as the labels call good."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where("quality is not null")
+    share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    good = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id"), "doc_id")
+    return resampling.resample(docs, good, share)
