@@ -2,36 +2,23 @@
 
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach
 (HDFS, object storage), so stored tables and models survive the loss of any
-executor. Only a session running in local mode without one gets a fresh
-local folder; on a cluster a missing setting is an error.
+executor. A session without the setting uses a folder inside its warehouse,
+which is shared in the same way.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-class MissingCheckpointDir(RuntimeError):
-    """A cluster session has no shared ``spark.checkpoint.dir``."""
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; a fresh local one in local mode if unset."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise MissingCheckpointDir(
-            "set spark.checkpoint.dir to a folder shared by all executors"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-checkpoint-"))
-    return sc.getCheckpointDir().rstrip("/")
+    """The session's checkpoint directory; inside the warehouse if unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
+    return root.rstrip("/")
 
 
 def workspace(spark: SparkSession, name: str) -> str:
@@ -39,13 +26,13 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pitwall/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the checkpoint directory.
+def materialize(spark: SparkSession, df: DataFrame, name: str = "stored") -> DataFrame:
+    """``df`` computed once, written as Parquet and read back.
 
-    Jobs that run several actions over one expensive result (fitting a
-    pipeline of estimators, several aggregates) use this to cut the lineage,
-    so each action scans the stored rows instead of recomputing them, and a
-    lost executor costs a re-read, not a recomputation from the raw tables.
+    Jobs that run several actions over one expensive result use this to cut
+    the lineage: each action scans only the columns it needs, and a lost
+    executor costs a re-read, not a recomputation from the raw tables.
     """
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    path = workspace(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
