@@ -3,19 +3,26 @@
 Texts are cut into words by the tokenizer's split pattern. A block of documents
 lists its distinct words once and keeps each document as the places of its
 words in that list. All blocks' words meet in a shuffle by word, where every
-distinct word is encoded a single time; the ids go back to the blocks, which put
-each document together again by position. Decoding looks ids up in the table of
-token bytes, which is as small as the vocabulary.
+distinct word is encoded once; the ids go back to the blocks, which put each
+document together again by position. Decoding looks ids up in the table of token
+bytes, which is as small as the vocabulary.
+
+Lists travel compressed, many numbers or words in one value, because a row for
+each word of a large corpus would take several times the room of its text.
 """
 
 from __future__ import annotations
 
 import base64
+import bz2
 import os
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -28,7 +35,10 @@ from pitwall.storage import materialize
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A block ends with the document that takes it beyond so many characters.
 BLOCK_CHARS = 32_000_000
-WORDS_IN_ROW = 10_000
+#: Places of about so many words are compressed together.
+PART_WORDS = 500_000
+#: A task remembers the ids of so many words it has met.
+KNOWN_WORDS = 1 << 17
 
 Ranks = dict[bytes, int]
 
@@ -41,24 +51,25 @@ def read_ranks(path: str | None = None) -> Ranks:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers as bytes of seven bits each, small ones in a single byte."""
-    size = 1 + sum((numbers >= 1 << 7 * k).astype(np.int64) for k in range(1, 5))
-    start = np.cumsum(size) - size
-    out = np.zeros(int(size.sum()), np.uint8)
-    for k in range(5):
-        more = size > k
-        out[start[more] + k] = (numbers[more] >> 7 * k & 127) | (size[more] > k + 1) << 7
-    return out.tobytes()
+    """Whole numbers in little room: first the low seven bits of all, then the next of those that have more."""
+    planes = [np.array([len(numbers)], np.int64).tobytes()]
+    while len(numbers):
+        more = numbers > 127
+        planes.append((numbers & 127 | more << 7).astype(np.uint8).tobytes())
+        numbers = numbers[more] >> 7
+    return zlib.compress(b"".join(planes), 6)
 
 
-def unpack(data: np.ndarray) -> np.ndarray:
+def unpack(packed: bytes) -> np.ndarray:
     """The numbers that ``pack`` wrote."""
-    last = np.flatnonzero(data < 128)
-    if not len(last):
-        return np.zeros(0, np.int64)
-    start = np.concatenate([[0], last[:-1] + 1])
-    place = np.arange(len(data)) - np.repeat(start, last - start + 1)
-    return np.add.reduceat((data & 127).astype(np.int64) << 7 * place, start)
+    data = zlib.decompress(packed)
+    count = int(np.frombuffer(data, np.int64, 1)[0])
+    numbers, left, begin, shift = np.zeros(count, np.int64), np.arange(count), 8, 0
+    while len(left):
+        plane = np.frombuffer(data, np.uint8, len(left), begin)
+        numbers[left] |= (plane & 127).astype(np.int64) << shift
+        begin, shift, left = begin + len(left), shift + 7, left[plane > 127]
+    return numbers
 
 
 class _Places(dict):
@@ -69,76 +80,95 @@ class _Places(dict):
         return place
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as places in their block's list of words, and these lists."""
-    split = regex.compile(PATTERN).findall
-    words, chars, block = _Places(), 0, TaskContext.get().partitionId() << 31
-
-    def rows(docs: list, places: list, firsts: list, lists: list) -> pa.RecordBatch:
-        n = len(firsts)
-        return pa.RecordBatch.from_pydict({
-            "block": pa.array([block] * (len(docs) + n), pa.int64()), "doc_id": pa.array(docs + [None] * n, pa.int64()),
-            "places": pa.array(places + [None] * n, pa.binary()), "first": pa.array([None] * len(docs) + firsts, pa.int32()),
-            "words": pa.array([None] * len(docs) + lists, pa.list_(pa.string()))})
-
-    def listed() -> Iterator[pa.RecordBatch]:
-        known = list(words)
-        for first in range(0, len(known), WORDS_IN_ROW):
-            yield rows([], [], [first], [known[first : first + WORDS_IN_ROW]])
-
-    for batch in batches:
-        docs, places = [], []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_py() or ""
-            docs.append(doc_id)
-            places.append(pack(np.fromiter(map(words.__getitem__, split(text)), np.int64)))
-            chars += len(text)
-            if chars > BLOCK_CHARS:
-                yield rows(docs, places, [], [])
-                yield from listed()
-                words, chars, block, docs, places = _Places(), 0, block + 1, [], []
-        yield rows(docs, places, [], [])
-    yield from listed()
+#: Columns of a block's rows. Documents: their ids, how many words each has and
+#: all places. Words of one shuffle group: their places, lengths and letters.
+BLOCK_ROW = "block long, part int, doc_ids array<long>, places binary, sizes binary, letters binary"
+
+
+def _row(block: int, part: int, doc_ids: list | None, places: np.ndarray, sizes: np.ndarray, letters: bytes | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "block": pa.array([block], pa.int64()), "part": pa.array([part], pa.int32()), "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+        "places": pa.array([pack(places)], pa.binary()), "sizes": pa.array([pack(sizes)], pa.binary()),
+        "letters": pa.array([letters], pa.binary())})
+
+
+def _split(groups: int):
+    """Documents as places in their block's list of words, and these lists by group of words."""
+
+    def word_rows(block: int, words: _Places) -> Iterator[pa.RecordBatch]:
+        coded = [word.encode() for word in words]
+        group = np.fromiter((zlib.crc32(word) % groups for word in coded), np.int64, len(coded))
+        order = np.argsort(group, kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(places):
+                chosen = [coded[i] for i in places]
+                steps = np.diff(places, prepend=0)
+                yield _row(block, int(group[places[0]]), None, steps, np.array([len(w) for w in chosen]), bz2.compress(b"".join(chosen)))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = regex.compile(PATTERN).findall
+        words, chars, block = _Places(), 0, TaskContext.get().partitionId() << 31
+        doc_ids, places, waiting = [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = text.as_py() or ""
+                doc_ids.append(doc_id)
+                places.append(np.fromiter(map(words.__getitem__, find(text)), np.int64))
+                waiting += len(places[-1])
+                chars += len(text)
+                full = chars > BLOCK_CHARS
+                if waiting > PART_WORDS or full:
+                    yield _row(block, -1, doc_ids, np.concatenate(places), np.array([len(p) for p in places]), None)
+                    doc_ids, places, waiting = [], [], 0
+                if full:
+                    yield from word_rows(block, words)
+                    words, chars, block = _Places(), 0, block + 1
+        if doc_ids:
+            yield _row(block, -1, doc_ids, np.concatenate(places), np.array([len(p) for p in places]), None)
+        yield from word_rows(block, words)
+
+    return split
 
 
 def _encode_words(ranks: Ranks):
-    """Encode words that come in order, so that equal ones follow each other."""
+    """Replace the letters of words by their ids; all rows with a word come to one task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Words are split already: each is merged as a whole.
         coder = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        last: tuple[str | None, bytes] = (None, b"")
+        ids_of = lru_cache(KNOWN_WORDS)(lambda word: coder.encode_ordinary(word.decode()))
         for batch in batches:
-            words = batch.column(2).dictionary_encode()
-            ids = []
-            for word in words.dictionary.to_pylist():
-                if word != last[0]:
-                    last = (word, np.array(coder.encode_ordinary(word), "<u4").tobytes())
-                ids.append(last[1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary()).take(words.indices)], ["block", "place", "ids"])
+            sizes, coded = [], []
+            for size, letters in zip(batch.column("sizes").to_pylist(), batch.column("letters").to_pylist()):
+                end, letters = np.cumsum(unpack(size)).tolist(), bz2.decompress(letters)
+                ids = [ids_of(letters[a:b]) for a, b in zip([0, *end], end)]
+                sizes.append(pack(np.array([len(i) for i in ids])))
+                coded.append(pack(np.array([i for word in ids for i in word])))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("places"), pa.array(sizes, pa.binary()), pa.array(coded, pa.binary())],
+                                             ["block", "places", "sizes", "ids"])
 
     return encode
 
 
 def _assemble(docs: pa.Table, words: pa.Table) -> pa.Table:
     """Put the documents of one block together from the ids of its words."""
-    docs, words = docs.combine_chunks(), words.sort_by("place").combine_chunks()
-    coded = words.column("ids").combine_chunks()
-    coded = coded.chunk(0) if isinstance(coded, pa.ChunkedArray) and coded.num_chunks else coded
-    pieces = [np.frombuffer(x, "<u4") for x in coded.to_pylist()]
-    length = np.array([len(p) for p in pieces], np.int64)
-    start = np.cumsum(length) - length
-    flat = np.concatenate(pieces) if pieces else np.zeros(0, np.uint32)
-    out, size = [], []
-    for places in docs.column("places").to_pylist():
-        place = unpack(np.frombuffer(places, np.uint8))
-        n = length[place]
-        total = int(n.sum())
-        out.append(flat[np.arange(total) + np.repeat(start[place] - np.cumsum(n) + n, n)].astype(np.int32))
-        size.append(total)
-    offsets = pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32())
-    ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(out) if out else np.zeros(0, np.int32)))
-    return pa.table({"doc_id": docs.column("doc_id"), "token_ids": ids})
+    place, length, ids = (
+        np.concatenate([np.zeros(0, np.int64), *[f(unpack(x)) for x in words.column(name).to_pylist()]])
+        for name, f in (("places", np.cumsum), ("sizes", np.asarray), ("ids", np.asarray)))
+    begin = np.cumsum(length) - length
+    start, size = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+    start[place], size[place] = begin, length
+    out, counts, doc_ids = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
+    for row in docs.to_pylist():
+        held = unpack(row["places"])
+        n = size[held]
+        upto = np.concatenate([[0], np.cumsum(n)])
+        out.append(ids[np.arange(upto[-1]) + np.repeat(start[held] - upto[:-1], n)].astype(np.int32))
+        last = np.cumsum(unpack(row["sizes"]))
+        counts.append(np.diff(upto[last], prepend=0))
+        doc_ids += row["doc_ids"]
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(out)))
+    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "token_ids": lists})
 
 
 def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
@@ -150,14 +180,13 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     table.
     """
     spark = docs.sparkSession
-    kinds = "block long, doc_id long, places binary, first int, words array<string>"
-    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_split, kinds)
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_split(groups), BLOCK_ROW)
     split = materialize(spark, split, "bpe_blocks")
-    words = split.where("words is not null").select("block", "first", F.posexplode("words").alias("at", "word"))
-    words = words.select("block", (F.col("first") + F.col("at")).alias("place"), "word").repartition("word").sortWithinPartitions("word")
-    coded = words.mapInArrow(_encode_words(ranks), "block long, place int, ids binary")
-    places = split.where("places is not null").select("block", "doc_id", "places")
-    return places.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(_assemble, "doc_id long, token_ids array<int>")
+    words = split.where("part >= 0").select("block", "part", "places", "sizes", "letters").repartition("part")
+    coded = words.mapInArrow(_encode_words(ranks), "block long, places binary, sizes binary, ids binary")
+    texts = split.where("part < 0").select("block", "doc_ids", "places", "sizes")
+    return texts.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(_assemble, "doc_id long, token_ids array<int>")
 
 
 def decode(token_ids: Column, ranks: Ranks) -> Column:
@@ -167,11 +196,15 @@ def decode(token_ids: Column, ranks: Ranks) -> Column:
         table[rank] = token
 
     def look_up(lists: pa.Array) -> pa.Array:
-        found = pa.array(table, pa.binary()).take(lists.flatten())
-        offsets = lists.offsets.to_numpy()
-        edges = np.frombuffer(found.buffers()[1], np.int32)[offsets - offsets[0]] if len(found) else np.zeros(len(lists) + 1, np.int32)
-        data = found.buffers()[2] if len(found) else pa.py_buffer(b"")
-        out = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges.astype(np.int32).tobytes()), data])
-        return pa.array(out.to_pylist(), pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False)) if lists.null_count else out
+        tokens, out = pa.array(table, pa.binary()), []
+        for first in range(0, len(lists), 256):
+            some = lists[first : first + 256]
+            found = tokens.take(some.flatten())
+            size = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)])
+            data, edge = b"".join(found.to_pylist()), 0
+            for n in pc.list_value_length(some).to_pylist():
+                out.append(None if n is None else data[size[edge] : size[edge + n]])
+                edge += n or 0
+        return pa.array(out, pa.binary())
 
     return F.arrow_udf(look_up, "binary")(token_ids)
