@@ -200,8 +200,12 @@ def decode(token_ids: Column, ranks: Ranks) -> Column:
         for first in range(0, len(lists), 256):
             some = lists[first : first + 256]
             found = tokens.take(some.flatten())
-            size = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)])
-            data, edge = b"".join(found.to_pylist()), 0
+            if not len(found):
+                out += [None if n is None else b"" for n in pc.list_value_length(some).to_pylist()]
+                continue
+            # The tokens' bytes lie one after the other, as the texts need them.
+            size = np.frombuffer(found.buffers()[1], np.int32)
+            data, edge = found.buffers()[2].to_pybytes(), 0
             for n in pc.list_value_length(some).to_pylist():
                 out.append(None if n is None else data[size[edge] : size[edge + n]])
                 edge += n or 0
