@@ -41,7 +41,7 @@ def digits_to_int(c: str | Column) -> Column:
     zeros are allowed. Values too large for an int give NULL too.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 # Finishing band of a classified position: 1-5, 6-10, 11-15, 16 and beyond.
