@@ -7,8 +7,8 @@ not seen a spelling, its model backs off to shorter contexts, whose counts both
 classes share, so a rare expression speaks for neither class by chance.
 
 A text's evidence is the difference of the two log-likelihoods of its words,
-divided by its length. All labelled texts are counted, and the finished table
-has one number for each of the 32 ** 5 spellings, however large the corpus is.
+divided by its length. All labelled texts are counted. The finished table grows
+with the contexts they hold, to at most one number for each of the 32 ** 5 spellings.
 """
 
 from __future__ import annotations
@@ -106,10 +106,27 @@ def _smoothed(count: np.ndarray, backoff: np.ndarray) -> np.ndarray:
     return np.where(total > 0, likely, backoff)
 
 
-def evidence_table(code: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """For each spelling, the toxic class's log-likelihood of its last symbol less the other's."""
+class EvidenceTable(NamedTuple):
+    """One row of evidence for each context that either class has seen; row 0 is for all others."""
+
+    place: np.ndarray
+    rows: np.ndarray
+
+    def of(self, code: np.ndarray) -> np.ndarray:
+        return self.rows[self.place[code // SYMBOLS], code % SYMBOLS]
+
+
+def evidence_table(code: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> EvidenceTable:
+    """For each spelling, the toxic class's log-likelihood of its last symbol less the other's.
+
+    In a context that neither class has seen both back off to the same
+    probability, so it is no evidence.
+    """
     shared = _shared_backoff(np.unique(code))
-    out = np.zeros((SPELLINGS // SYMBOLS, SYMBOLS), np.float16)
+    seen = np.unique(code // SYMBOLS)
+    place = np.zeros(SPELLINGS // SYMBOLS, np.int32)
+    place[seen] = np.arange(1, len(seen) + 1)
+    rows = np.zeros((len(seen) + 1, SYMBOLS), np.float16)
     counts = []
     for label in (1, 0):
         chosen = toxic == label
@@ -124,14 +141,15 @@ def evidence_table(code: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.nda
             count = np.zeros(step * SYMBOLS)
             count[codes[a:b] - low * SYMBOLS] = times[a:b]
             logs.append(np.log(_smoothed(count.reshape(step, SYMBOLS), shared)))
-        out[low : low + step] = logs[0] - logs[1]
-    return out.reshape(-1)
+        a, b = np.searchsorted(seen, [low, low + step])
+        rows[1 + a : 1 + b] = (logs[0] - logs[1])[seen[a:b] - low]
+    return EvidenceTable(place, rows)
 
 
 STATISTICS = ("mean", "clear", "share")
 
 
-def evidence(text: Column, table: np.ndarray) -> Column:
+def evidence(text: Column, table: EvidenceTable) -> Column:
     """Per text, by length: the evidence of all words, that of clearly toxic ones, and their share."""
 
     def weigh(column: pa.Array) -> pa.Array:
@@ -139,7 +157,7 @@ def evidence(text: Column, table: np.ndarray) -> Column:
         for texts in ts.slices(column):
             n = len(texts.offsets) - 1
             words, code, word = spellings(texts)
-            each = np.bincount(word, table[code], len(words.row))
+            each = np.bincount(word, table.of(code), len(words.row))
             count = np.maximum(np.bincount(words.row, minlength=n), 1)
             over = np.maximum(each - CLEAR, 0)
             parts.append([np.bincount(words.row, x, n) / count for x in (each, over, (over > 0).astype(float))])
@@ -152,7 +170,7 @@ def evidence(text: Column, table: np.ndarray) -> Column:
 class ToxicityModel(NamedTuple):
     """Evidence per spelling, and the weights that turn a text's evidence into a probability."""
 
-    table: np.ndarray
+    table: EvidenceTable
     weights: np.ndarray
 
     def score(self, text: Column) -> Column:
