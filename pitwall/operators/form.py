@@ -87,6 +87,27 @@ def driver_form(
     )
 
 
+def entry_form(entries: DataFrame, win_cutoff: float = 10) -> DataFrame:
+    """``entries`` plus the driver's experience and win_rate before each race.
+
+    ``entries`` has one row per race and driver: ``session_key``, ``series``,
+    ``driver_number``, ``first_lap_start`` of the race, ``position`` and
+    ``entered``, true if the driver has a result there. Rows without a result
+    get their form but add nothing to later ones; so do races without a start,
+    whose place in the order is unknown and whose form is 0.
+    """
+    w = (
+        Window.partitionBy(*DRIVER)
+        .orderBy(F.asc_nulls_first("first_lap_start"), "session_key")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    counted = F.col("entered") & F.col("first_lap_start").isNotNull()
+    wins = F.count(F.when(counted & (F.col("position") <= win_cutoff), 1)).over(w)
+    return entries.withColumn("experience", F.count(F.when(counted, 1)).over(w)).withColumn(
+        "win_rate", F.when(F.col("experience") > 0, wins / F.col("experience")).otherwise(F.lit(0.0))
+    )
+
+
 def form_totals(
     results: DataFrame,
     starts: DataFrame,

@@ -3,19 +3,20 @@
 Lap pace, the as-of weather each lap was driven in, lap flags, tyre changes,
 first-lap categories, the driver's result and the form going into the race.
 One lazy plan over every race: the as-of join is a window per session, the
-per-driver summary is a single partial-then-final aggregate, and the result
-and form arrive through one left join keyed by (session, driver).
+per-driver summary is a single partial-then-final aggregate, and the results
+arrive through one join keyed by (session, driver). Race starts and form are
+windows over the joined rows, one per driver and race, so laps are not read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import to_int
 from pitwall.operators.asof import asof_backward
-from pitwall.operators.current import current, latest_rows, races
-from pitwall.operators.form import driver_form, race_starts
+from pitwall.operators.current import current
+from pitwall.operators.form import entry_form
 from pitwall.sources.raw import typed_laps, typed_weather
 
 WEATHER_FIELDS = ("air_temp", "humidity", "pressure", "rainfall", "track_temp",
@@ -104,6 +105,8 @@ def driver_summary(lw: DataFrame) -> DataFrame:
         F.min_by("compound", "lap_number").alias("compound_first"),
         F.min_by("track_status", "lap_number").alias("track_status_first"),
         F.when(tyre_changes > 0, tyre_changes).alias("tyre_change_count"),
+        F.min("lap_start_date").alias("first_lap_start"),
+        F.count(F.lit(1)).alias("laps"),
     )
 
 
@@ -117,13 +120,18 @@ def race_results(results: DataFrame, session_type: str = "r") -> DataFrame:
 
 def driver_race_features(laps: DataFrame, weather: DataFrame, results: DataFrame,
                          session_type: str = "r", win_cutoff: float = 10) -> DataFrame:
-    """Driver-race feature rows from the raw laps, weather and results tables."""
+    """Driver-race feature rows from the raw laps, weather and results tables.
+
+    Every driver with laps has a row, and its form counts results in earlier
+    races also where the driver has no laps there.
+    """
     cur_laps = current(laps, "laps", session_type)
     tl = typed_laps(cur_laps)
     tw = typed_weather(current(weather, "weather", session_type))
     summary = driver_summary(laps_with_weather(tl, tw))
 
-    res = race_results(results, session_type)
-    form = driver_form(res, race_starts(latest_rows(races(laps, session_type))), win_cutoff=win_cutoff)
-    outcome = res.join(form.drop("series"), list(KEY), "left").drop("series")
-    return summary.join(outcome, list(KEY), "left").select(*DRIVER_RACE_COLUMNS)
+    res = race_results(results, session_type).withColumnRenamed("series", "result_series")
+    entries = summary.join(res.withColumn("entered", F.col("driver_number").isNotNull()), list(KEY), "full")
+    entries = entries.withColumn("series", F.coalesce("series", "result_series")).withColumn(
+        "first_lap_start", F.min("first_lap_start").over(Window.partitionBy("session_key")))
+    return entry_form(entries, win_cutoff).where(F.col("laps").isNotNull()).select(*DRIVER_RACE_COLUMNS)

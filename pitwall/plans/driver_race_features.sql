@@ -59,14 +59,13 @@ WITH ll AS (
          r.TeamId AS team_id, s.start
   FROM res r LEFT JOIN starts s USING (session_key)
 ), form AS (
-  SELECT a.session_key, a.driver_number, CAST(a.position AS INTEGER) AS position, a.team_id,
-         count(b.session_key) AS experience,
+  SELECT a.session_key, a.driver_number, count(b.session_key) AS experience,
          CASE WHEN count(b.session_key) = 0 THEN 0.0
               ELSE count(CASE WHEN b.position <= 10 THEN 1 END) / count(b.session_key) END AS win_rate
-  FROM ordered a LEFT JOIN ordered b
+  FROM summary a LEFT JOIN starts s USING (session_key) LEFT JOIN ordered b
     ON a.series = b.series AND a.driver_number = b.driver_number
-   AND (b.start < a.start OR (b.start = a.start AND b.session_key < a.session_key))
-  GROUP BY a.session_key, a.driver_number, a.position, a.team_id
+   AND (b.start < s.start OR (b.start = s.start AND b.session_key < a.session_key))
+  GROUP BY a.session_key, a.driver_number
 )
 SELECT s.session_key, s.series, s.year, s.driver_number,
        lap_time_mean, pit_out_time_mean, pit_in_time_mean, sector1_time_mean, sector1_time_max,
@@ -74,7 +73,8 @@ SELECT s.session_key, s.series, s.year, s.driver_number,
        pressure_mean, track_temp_mean, wind_speed_mean, rainfall_mean, fresh_tyre_mean,
        is_personal_best_sum, deleted_sum, stint_nunique, wind_direction_nunique,
        f.compound_first, f.track_status_first, s.tyre_change_count,
-       o.position, o.team_id, o.experience, o.win_rate
+       CAST(o.position AS INTEGER) AS position, o.team_id, form.experience, form.win_rate
 FROM summary s
 JOIN firsts f USING (session_key, driver_number)
-LEFT JOIN form o USING (session_key, driver_number)
+JOIN form USING (session_key, driver_number)
+LEFT JOIN ordered o USING (session_key, driver_number)
