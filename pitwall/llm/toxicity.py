@@ -208,7 +208,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     marked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
     fold = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(5))
     texts = docs.select("doc_id", "text")
-    counts = count_spellings(texts.join(marked.where(fold > 0), "doc_id")).toPandas()
+    # Labels grow with the documents, so they are never sent whole to every task.
+    counts = count_spellings(texts.join(marked.where(fold > 0).hint("shuffle_hash"), "doc_id")).toPandas()
     table = evidence_table(*(counts[c].to_numpy() for c in ("code", "toxic", "n")))
     chosen = marked.where(fold == 0).orderBy(F.xxhash64("doc_id")).limit(most_rows)
     rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", evidence(F.col("text"), table).alias("e")).select("toxic", "e.*").toPandas()
