@@ -72,5 +72,6 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").where("quality is not null")
     share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
-    good = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id"), "doc_id")
+    # Labels grow with the documents, so they are never sent whole to every task.
+    good = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id").hint("shuffle_hash"), "doc_id")
     return resampling.resample(docs, good, share)
