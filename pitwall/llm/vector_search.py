@@ -86,8 +86,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots
     ``is_query`` chooses the rows to search for, each among all rows with
     another vec_id. Ties go to the smaller vec_id. Scores are exact below 2**53.
     Rows with a NULL id or vector take no part; shorter vectors count as ending
-    in zeros; a repeated id is found as often as it occurs. Without queries the
-    result is empty. The pivots are fitted on a fixed number of vectors, chosen
+    in zeros; a repeated id is found as often as it occurs, but searched for once,
+    by the smallest of its vectors if they differ. Without queries the result is empty. The pivots are fitted on a fixed number of vectors, chosen
     by a hash; every vector is in the index.
     """
     spark = vectors.sparkSession
@@ -114,7 +114,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots
     blocks = keyed.join(F.broadcast(sizes), ["pivot", "ring"]).groupBy("pivot", "ring", part.alias("part"))
     blocks = materialize(spark, blocks.agg(F.collect_list(F.struct("id", "v")).alias("vectors")), "search_blocks")
 
-    queries = rows.where("query").withColumn("distances", _pivot_distances(F.col("v"), F.lit(0.0), points))
+    # Copies of a query would repeat its hits and push others out of its k best.
+    queries = rows.where("query").groupBy("id").agg(F.min(F.struct("v", "square")).alias("one")).select("id", "one.*")
+    queries = queries.withColumn("distances", _pivot_distances(F.col("v"), F.lit(0.0), points))
     nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
     queries = queries.withColumn("pivot", nearest)
     n_parts = F.broadcast(queries.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("parts")))

@@ -127,6 +127,18 @@ def test_nearest_vectors_with_ties_and_odd_rows(spark):
     assert {tuple(r) for r in found.collect()} == wanted
 
 
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    once = [(i, [float((i * 7 + j * j) % 11 - 5) for j in range(6)]) for i in range(60)]
+    rows = once + [once[0]] * 9 + [(30, [9.0] * 6), once[7]]
+    found = vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, v array<double>"), F.col("vec_id") % 30 == 0, k=5)
+    wanted = []
+    for q in (0, 30):
+        asked = min(v for i, v in rows if i == q)
+        best = sorted((-int(sum(a * b for a, b in zip(asked, v))), i) for i, v in rows if i != q)[:5]
+        wanted += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in found.collect()) == wanted
+
+
 def test_resampling_keeps_a_fixed_share(docs):
     kept = resampling.resample(docs, docs.where("doc_id = 6"), 0.5).where("kept").count()
     assert abs(kept - len(TEXTS) / 2) <= 1
