@@ -92,8 +92,9 @@ def fit_speakers(known: DataFrame) -> SpeakerModel:
     """Count a model over transcripts (text) with the speaker of each line that isn't blank (speakers).
 
     ``speakers`` holds one state per such line: the place of its role in ROLES
-    if it begins a turn, that plus three if it goes on. Transcripts of which the
-    numbers differ are ignored. Every event counts half once more than seen.
+    if it begins a turn, that plus three if it goes on, and NULL if its speaker
+    isn't known; such lines are not counted. Transcripts of which the numbers
+    differ are ignored. Every event counts half once more than seen.
     """
     lines = F.arrow_udf(_line_features, "array<int>")("text")
     rows = known.select("speakers", lines.alias("features")).where("size(speakers) = size(features)")
@@ -102,6 +103,8 @@ def fit_speakers(known: DataFrame) -> SpeakerModel:
     first, step, seen = np.full(STATES, 0.5), np.full((STATES, STATES), 0.5), np.full((STATES, FEATURES), 0.5)
     for before, state, feature, n in counts:
         seen[state, feature] += n
+        if before is None:
+            continue
         if before < 0:
             first[state] += n
         else:

@@ -26,3 +26,11 @@ def test_speakers_are_recovered(spark):
     texts = spark.createDataFrame([("Human: one\n\nBot: two\nthree",), (None,), (" \n",)], "text string")
     chats = [r.chat for r in transcripts.format_transcripts(texts, model).select("chat").collect()]
     assert chats == ["<|user|>\none\n<|end|>\n<|assistant|>\ntwo\nthree\n<|end|>", "", ""]
+
+
+def test_lines_of_unknown_speakers_are_not_counted(spark):
+    # Made-up chats; nobody knows who said the middle line.
+    known = [("User: hi\nhm\nAssistant: hello", [1, None, 2])]
+    model = transcripts.fit_speakers(spark.createDataFrame(known, "text string, speakers array<int>"))
+    seen = transcripts.fit_speakers(spark.createDataFrame([("User: hi", [1])], "text string, speakers array<int>"))
+    assert (model.first == seen.first).all() and (model.step == seen.step).all() and (model.seen[1] == seen.seen[1]).all()
