@@ -39,8 +39,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, learned from two thirds of the labels."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").where(~_held_out(F.col("doc_id")))
-    score = toxicity.fit_toxicity(docs.where(~_held_out(F.col("doc_id"))), labels).score(F.col("text"))
-    return docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+    scored = toxicity.fit_toxicity(docs.where(~_held_out(F.col("doc_id"))), labels).score(docs)
+    return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score").withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
 
 

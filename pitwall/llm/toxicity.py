@@ -6,9 +6,13 @@ a model of how likely a symbol follows the four before it. Where a class has
 not seen a spelling, its model backs off to shorter contexts, whose counts both
 classes share, so a rare expression speaks for neither class by chance.
 
+Whole words and pairs of neighbouring words have such models too, so that ordinary
+words can be toxic together, and words of any script by themselves. There are ever
+more of them in more texts, so their evidence is a table that is joined to the texts.
+Spellings speak for words that the labelled texts don't hold.
+
 A text's evidence is the difference of the two log-likelihoods of its words,
-divided by its length. All labelled texts are counted. The finished table grows
-with the contexts they hold, to at most one number for each of the 32 ** 5 spellings.
+divided by its length. All labelled texts are counted.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import textscan as ts
+from pitwall.storage import materialize
 
 ORDER = 5
 SYMBOLS = 32
@@ -146,7 +151,84 @@ def evidence_table(code: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> Eviden
     return EvidenceTable(place, rows)
 
 
-STATISTICS = ("mean", "clear", "share")
+def _word_pairs(texts: ts.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word its text, the hash of the word before (0 at the start), its own, and that of both."""
+    words = ts.spans(texts, LETTER)
+    word = ts.span_hashes(texts, words, ts.LOWER_ASCII)
+    before = np.zeros_like(word)
+    inner = np.flatnonzero(words.row[1:] == words.row[:-1]) + 1
+    before[inner] = word[inner - 1]
+    pair = ts.mix(ts.mix(before + np.uint64(1)) + word)
+    return words.row, before.view(np.int64), word.view(np.int64), pair.view(np.int64)
+
+
+def count_pairs(labelled: DataFrame) -> DataFrame:
+    """(before, word, pair, toxic, civil): how often each class of the rows (text, toxic) has each pair of words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, first = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), np.int64), 0
+            for texts in ts.slices(batch.column(0)):
+                row, before, word, pair = _word_pairs(texts)
+                found, at, inverse = np.unique(pair, return_index=True, return_inverse=True)
+                toxic = np.bincount(inverse, label[first + row], len(found)).astype(np.int64)
+                civil = np.bincount(inverse, minlength=len(found)) - toxic
+                first += len(texts.offsets) - 1
+                yield pa.RecordBatch.from_pydict({"before": before[at], "word": word[at], "pair": found, "toxic": toxic, "civil": civil})
+
+    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "before long, word long, pair long, toxic long, civil long")
+    return counted.groupBy("before", "word", "pair").agg(F.sum("toxic").alias("toxic"), F.sum("civil").alias("civil"))
+
+
+def phrase_evidence(pairs: DataFrame) -> DataFrame:
+    """(phrase, is_pair, weight): the evidence of every word and pair that either class has seen.
+
+    Both classes back off to how many different words a word follows.
+    """
+    spark = pairs.sparkSession
+    pairs = materialize(spark, pairs, "toxicity_pairs")
+    sums = []
+    for label in ("toxic", "civil"):
+        sums += [F.sum(label).alias(f"{label}_all"), F.count_if(F.col(label) > 0).alias(f"{label}_kinds")]
+    words = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("civil").alias("civil"), F.count("*").alias("follows"))
+    words = materialize(spark, words, "toxicity_words")
+    total = words.agg(F.sum("follows").alias("pairs"), *sums).first()
+    backoff = F.col("follows") / F.lit(float(total.pairs or 1))
+
+    def weight(all_of) -> Column:
+        logs = []
+        for label in ("toxic", "civil"):
+            n, kinds = all_of(f"{label}_all"), all_of(f"{label}_kinds")
+            likely = (F.greatest(F.col(label) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * backoff) / n
+            logs.append(F.log(F.when(n > 0, likely).otherwise(backoff)))
+        return (logs[0] - logs[1]).cast("float").alias("weight")
+
+    alone = words.select(F.col("word").alias("phrase"), F.lit(False).alias("is_pair"), weight(lambda name: F.lit(total[name] or 0)))
+    after = pairs.join(pairs.groupBy("before").agg(*sums), "before").join(words.select("word", "follows"), "word")
+    both = after.select(F.col("pair").alias("phrase"), F.lit(True).alias("is_pair"), weight(F.col))
+    return materialize(spark, alone.union(both), "toxicity_phrases")
+
+
+def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, copy, text) as one row for each different word and pair, with its number by the text's length."""
+    for batch in batches:
+        key, copy, first = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
+        for texts in ts.slices(batch.column(2)):
+            row, _, word, pair = _word_pairs(texts)
+            length = np.bincount(row, minlength=len(texts.offsets) - 1)
+            for phrase in (word, pair):
+                order = np.lexsort((phrase, row))
+                r, p = row[order], phrase[order]
+                begin = np.flatnonzero(np.concatenate([[True], (r[1:] != r[:-1]) | (p[1:] != p[:-1])])) if len(r) else np.zeros(0, np.int64)
+                share = np.diff(begin, append=len(r)) / length[r[begin]]
+                at = first + r[begin]
+                yield pa.RecordBatch.from_pydict({"key": key[at], "copy": copy[at], "phrase": p[begin], "share": share.astype(np.float32)})
+            first += len(texts.offsets) - 1
+
+
+OF_SPELLINGS = ("mean", "clear", "share")
+OF_PHRASES = ("words", "clear_words", "pairs", "clear_pairs")
+STATISTICS = OF_SPELLINGS + OF_PHRASES
 
 
 def evidence(text: Column, table: EvidenceTable) -> Column:
@@ -161,22 +243,43 @@ def evidence(text: Column, table: EvidenceTable) -> Column:
             count = np.maximum(np.bincount(words.row, minlength=n), 1)
             over = np.maximum(each - CLEAR, 0)
             parts.append([np.bincount(words.row, x, n) / count for x in (each, over, (over > 0).astype(float))])
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * len(STATISTICS)
-        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns], list(STATISTICS))
+        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0)] * len(OF_SPELLINGS)
+        return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns], list(OF_SPELLINGS))
+
+    return F.arrow_udf(weigh, ", ".join(f"{s} double" for s in OF_SPELLINGS))(text)
 
-    return F.arrow_udf(weigh, ", ".join(f"{s} double" for s in STATISTICS))(text)
+
+def with_evidence(docs: DataFrame, table: EvidenceTable, phrases: DataFrame) -> DataFrame:
+    """``docs`` with a column _evidence, the STATISTICS of each text."""
+    key = F.xxhash64("doc_id", "text")
+    listed = docs.select(key.alias("key"), F.monotonically_increasing_id().alias("copy"), "text")
+    listed = listed.mapInArrow(_list_phrases, "key long, copy long, phrase long, share float")
+    sums = []
+    for name, chosen in (("words", ~F.col("is_pair")), ("pairs", F.col("is_pair"))):
+        for column, value in ((name, F.col("weight")), (f"clear_{name}", F.greatest(F.col("weight") - CLEAR, F.lit(0.0)))):
+            sums.append(F.sum(F.when(chosen, value * F.col("share")).otherwise(0.0)).alias(column))
+    # Repeated rows have one key; each copy is summed by itself, and one is enough.
+    found = listed.join(phrases, "phrase").groupBy("key", "copy").agg(*sums).groupBy("key").agg(*[F.max(c).alias(c) for c in OF_PHRASES])
+    found = found.select(F.col("key").alias("_key"), F.struct(*OF_PHRASES).alias("_phrases"))
+    joined = docs.withColumn("_spelled", evidence(F.col("text"), table)).withColumn("_key", key).join(found, "_key", "left")
+    every = [F.col("_spelled")[c].alias(c) for c in OF_SPELLINGS] + [F.coalesce(F.col("_phrases")[c], F.lit(0.0)).alias(c) for c in OF_PHRASES]
+    return joined.select(*[docs[c] for c in docs.columns], F.struct(*every).alias("_evidence"))
 
 
 class ToxicityModel(NamedTuple):
-    """Evidence per spelling, and the weights that turn a text's evidence into a probability."""
+    """Evidence per spelling and per phrase, and the weights that turn a text's evidence into a probability."""
 
     table: EvidenceTable
+    phrases: DataFrame
     weights: np.ndarray
 
-    def score(self, text: Column) -> Column:
-        """Probability that a text is toxic; NULL and texts without letters get that of no evidence."""
-        found = evidence(text, self.table)
-        return F.lit(1.0) / (1.0 + F.exp(-self._logit(found)))
+    def score(self, docs: DataFrame) -> DataFrame:
+        """``docs`` (with doc_id and text) and score, the probability that a text is toxic.
+
+        NULL and texts without letters get that of no evidence; repeated rows are scored alike.
+        """
+        found = with_evidence(docs.drop("score"), self.table, self.phrases)
+        return found.withColumn("score", F.lit(1.0) / (1.0 + F.exp(-self._logit(F.col("_evidence"))))).drop("_evidence")
 
     def _logit(self, found: Column) -> Column:
         total = F.lit(float(self.weights[0]))
@@ -201,7 +304,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
     """Fit on all ``docs`` that ``labels`` (doc_id, toxic 0 or 1) mark.
 
-    Four in five of them feed the spelling counts; of the others, at most
+    Four in five of them feed the counts; of the others, at most
     ``most_rows`` weigh the evidence, so it is weighed on texts the counts don't
     hold. Without labelled rows every text scores one half.
     """
@@ -209,10 +312,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     fold = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(5))
     texts = docs.select("doc_id", "text")
     # Labels grow with the documents, so they are never sent whole to every task.
-    counts = count_spellings(texts.join(marked.where(fold > 0).hint("shuffle_hash"), "doc_id")).toPandas()
+    learned = materialize(docs.sparkSession, texts.join(marked.where(fold > 0).hint("shuffle_hash"), "doc_id").select("text", "toxic"), "toxicity_texts")
+    counts = count_spellings(learned).toPandas()
     table = evidence_table(*(counts[c].to_numpy() for c in ("code", "toxic", "n")))
+    phrases = phrase_evidence(count_pairs(learned))
     chosen = marked.where(fold == 0).orderBy(F.xxhash64("doc_id")).limit(most_rows)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("toxic", evidence(F.col("text"), table).alias("e")).select("toxic", "e.*").toPandas()
+    rows = with_evidence(texts.join(F.broadcast(chosen), "doc_id"), table, phrases).select("toxic", "_evidence.*").toPandas()
     rows = rows.sort_values(list(rows.columns))
     x = np.sqrt(np.maximum(rows[list(STATISTICS)].to_numpy(float), 0))
-    return ToxicityModel(table, _logistic(x, rows["toxic"].to_numpy(float)) if len(rows) else np.zeros(len(STATISTICS) + 1))
+    return ToxicityModel(table, phrases, _logistic(x, rows["toxic"].to_numpy(float)) if len(rows) else np.zeros(len(STATISTICS) + 1))

@@ -111,9 +111,21 @@ def test_toxic_words_are_learned(spark):
     rows = [(i, f"{plain} {i} " + ("you stupid worthless clown" if i % 2 else "with a red boat"), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(table.where("doc_id < 300").drop("toxic"), table.select("doc_id", "toxic"))
-    scored = table.where("doc_id >= 300").select("toxic", model.score(F.col("text")).alias("p")).collect()
-    assert all((r.p >= 0.7) == bool(r.toxic) for r in scored)
-    assert spark.createDataFrame([(None,), ("",)], "text string").select(model.score(F.col("text")).alias("p")).where("p >= 0.7").count() == 0
+    scored = model.score(table.where("doc_id >= 300")).collect()
+    assert len(scored) == 100 and all((r.score >= 0.7) == bool(r.toxic) for r in scored)
+    blank = model.score(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"))
+    assert blank.count() == 2 and blank.where("score >= 0.7").count() == 0
+
+
+def test_ordinary_words_can_be_toxic_together(spark):
+    # Made-up texts: both classes have the same words, in another order.
+    words = "river mill stone bridge boat water field house".split()
+    rows = [(i, " ".join(words[(i + j) % 8] for j in range(8)) + (" get lost now go home" if i % 2 else " now get home go lost"), i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.where("doc_id < 300").drop("toxic"), table.select("doc_id", "toxic"))
+    tried = table.where("doc_id >= 300")
+    scored = model.score(tried.union(tried.where("doc_id < 310"))).collect()
+    assert len(scored) == 110 and all((r.score >= 0.7) == bool(r.toxic) for r in scored)
 
 
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
