@@ -190,11 +190,13 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", most_r
 
     ``labels`` has doc_id and ``label``, 0 for bad and 1 for good. The chosen
     ids are few by that bound, so they go to the documents, not the reverse;
-    only the statistics of these rows reach the driver.
+    only one row of statistics for each of them reaches the driver, however
+    often a document or its label is repeated.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("_label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
-    counted = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("_label", text_counts(F.col("text")).alias("c"))
+              .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "_label").limit(most_rows))
+    counted = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "_label", text_counts(F.col("text")).alias("c"))
+    counted = counted.groupBy("doc_id", "_label").agg(F.min("c").alias("c"))
     rows = counted.select("_label", *[c.alias(n) for n, c in ratios(F.col("c")).items()]).toPandas()
     if rows.empty:
         return []

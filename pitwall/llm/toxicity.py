@@ -305,8 +305,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     """Fit on all ``docs`` that ``labels`` (doc_id, toxic 0 or 1) mark.
 
     Four in five of them feed the counts; of the others, at most
-    ``most_rows`` weigh the evidence, so it is weighed on texts the counts don't
-    hold. Without labelled rows every text scores one half.
+    ``most_rows`` weigh the evidence, one text for each doc_id, so it is weighed
+    on texts the counts don't hold. Without labelled rows every text scores one half.
     """
     marked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
     fold = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(5))
@@ -316,8 +316,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     counts = count_spellings(learned).toPandas()
     table = evidence_table(*(counts[c].to_numpy() for c in ("code", "toxic", "n")))
     phrases = phrase_evidence(count_pairs(learned))
-    chosen = marked.where(fold == 0).orderBy(F.xxhash64("doc_id")).limit(most_rows)
-    rows = with_evidence(texts.join(F.broadcast(chosen), "doc_id"), table, phrases).select("toxic", "_evidence.*").toPandas()
+    chosen = marked.where(fold == 0).distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows)
+    weighed = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    rows = with_evidence(weighed, table, phrases).select("toxic", "_evidence.*").toPandas()
     rows = rows.sort_values(list(rows.columns))
     x = np.sqrt(np.maximum(rows[list(STATISTICS)].to_numpy(float), 0))
     return ToxicityModel(table, phrases, _logistic(x, rows["toxic"].to_numpy(float)) if len(rows) else np.zeros(len(STATISTICS) + 1))

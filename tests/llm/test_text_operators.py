@@ -128,6 +128,18 @@ def test_ordinary_words_can_be_toxic_together(spark):
     assert len(scored) == 110 and all((r.score >= 0.7) == bool(r.toxic) for r in scored)
 
 
+def test_repeated_documents_are_fitted_once(spark, monkeypatch):
+    rows = [(i, f"{BASE} {i} " + "good bad"[i % 2 * 5 :], i % 2) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    often = table.select("doc_id", "text", F.explode(F.sequence(F.lit(1), F.lit(20)))).drop("col")
+    fitted = []
+    monkeypatch.setattr(quality_rules, "learn_rules", lambda x, bad: fitted.append(len(x)) or [])
+    quality_rules.fit_rules(often, table.select("doc_id", F.col("label").alias("quality")))
+    monkeypatch.setattr(toxicity, "_logistic", lambda x, y: fitted.append(len(x)))
+    toxicity.fit_toxicity(often, table.select("doc_id", F.col("label").alias("toxic")))
+    assert fitted[0] == 40 and 0 < fitted[1] < 40
+
+
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
     rows = [(i, [float((i * 7 + j * j) % 11 - 5) for j in range(6)]) for i in range(150)] + [(200, None), (None, [1.0] * 6), (201, [3.0])]
     found = vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, v array<double>"), F.col("vec_id") % 50 == 0, k=5)
