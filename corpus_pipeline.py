@@ -7,6 +7,7 @@ All but the last return the columns of documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.llm import byte_bpe, mixing, quality_rules, shingle_join, toxicity
 from pitwall.storage import workspace
@@ -35,8 +36,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks())
+    """Token ids of every document of the mix, and the SHA-256 of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks()
+    coded = byte_bpe.encode(docs, ranks)
+    return coded.withColumn("decoded_sha256", F.sha2(byte_bpe.decode(F.col("token_ids"), ranks), 256))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 import itertools
 import re
 
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitwall.llm import byte_bpe, license_scan, mixing, quality_rules, resampling, shingle_join, toxicity, vector_search
 
 KINDS = "doc_id long, text string, source string, node string, size string, n string"
@@ -67,6 +69,11 @@ def test_token_ids_are_those_of_the_library_and_decode_to_the_text(docs):
     assert {r.doc_id: bytes(r.bytes).decode() for r in coded} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
+def test_last_stage_decodes_what_it_encodes(spark, docs):
+    found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.tokenize(spark, docs, "").collect()}
+    assert found == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(TEXTS)}
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(WORD.findall(t or "")) for i, t in enumerate(TEXTS)}
