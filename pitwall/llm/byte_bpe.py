@@ -1,10 +1,11 @@
-"""Byte-level BPE encoding of whole text tables, one encoding per distinct word.
+"""Byte-level BPE encoding of whole text tables, by the distinct words of large blocks.
 
 Texts are cut into words by the tokenizer's split pattern. A block of documents
 lists its distinct words once and keeps each document as the places of its
-words in that list. All blocks' words meet in a shuffle by word, where every
-distinct word is encoded once; the ids go back to the blocks, which put each
-document together again by position. Decoding looks ids up in the table of token
+words in that list. All blocks' words meet in a shuffle by word, where a task
+remembers the words it met last, so a frequent word is encoded about once and a
+rare one once for each block that holds it. The ids go back to the blocks, which
+put each document together again by position. Decoding looks ids up in the table of token
 bytes, which is as small as the vocabulary.
 
 Lists travel compressed, many numbers or words in one value, because a row for
