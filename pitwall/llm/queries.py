@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import byte_bpe, license_scan, mixing, quality_rules, resampling, shingle_join, toxicity, vector_search
+from pitwall.llm import byte_bpe, license_scan, mixing, packing, quality_rules, resampling, shingle_join, spelling_variants, token_alignment, toxicity, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,18 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     # Labels grow with the documents, so they are never sent whole to every task.
     good = docs.select("doc_id", "text").join(labels.where("quality = 1").select("doc_id").hint("shuffle_hash"), "doc_id")
     return resampling.resample(docs, good, share)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in as few sequences of 2048 as possible."""
+    return packing.pack_documents(_table(spark, folder, "documents"), packing.read_tokenizer())
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), token_alignment.TokenizerPair.read())
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual spelling of every word of seven letters or more that occurs at least twice."""
+    return spelling_variants.spelling_variants(_table(spark, folder, "documents"))

@@ -80,8 +80,12 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
 
 
 def spans(texts: Texts, inside: np.ndarray) -> Spans:
-    """Maximal stretches of bytes flagged in ``inside``, never across two texts."""
-    held = inside[texts.data]
+    """Maximal stretches of byte values flagged in ``inside``, never across two texts."""
+    return stretches(texts, inside[texts.data])
+
+
+def stretches(texts: Texts, held: np.ndarray) -> Spans:
+    """Maximal stretches of bytes flagged one by one in ``held``, never across two texts."""
     if not held.any():
         none = np.zeros(0, np.int64)
         return Spans(none, none, none)
