@@ -15,6 +15,7 @@ which tasks count by themselves, so no group of equal lengths is gathered or sor
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -40,6 +41,10 @@ MOST_FILLINGS = 48
 #: Letters and other ASCII characters never share a token, but an apostrophe may belong to either.
 KIND = np.select([ts.byte_set((0x41, 0x5A), (0x61, 0x7A)), ts.byte_set((0x27, 0x27), (0x80, 0xFF))], [1, 0], 2)
 SPECIAL = b"<|"
+#: What a token ends with that ends a word.
+WORD_END = "</w>"
+#: Words that stay one word of letters when the tokenizer normalises them.
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 #: Lengths in one sequence, largest first, each with how often it stands there.
 Filling = tuple[tuple[int, int], ...]
@@ -58,7 +63,7 @@ def _parts(texts: ts.Texts) -> ts.Spans:
         return words
     kind = np.where(ts.NOT_SPACE, KIND, 0)[texts.data]
     cut = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)) + 1
-    start, end = np.union1d(words.start, cut), np.union1d(words.end, cut)
+    start, end = (ts.merged(len(texts.data), x, cut) for x in (words.start, words.end))
     return ts.Spans(np.searchsorted(texts.offsets, start, "right") - 1, start, end)
 
 
@@ -68,6 +73,9 @@ class WordCoder:
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.coder = Tokenizer.from_str(tokenizer)
+        vocabulary = self.coder.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -81,14 +89,29 @@ class WordCoder:
         place, new = self.places.of(ts.span_hashes(texts, parts, ts.LOWER_ASCII))
         data = texts.data.tobytes()
         words = [data[a:b].decode() for a, b in zip(parts.start[new].tolist(), parts.end[new].tolist())]
-        coded = [x.ids for x in self.coder.encode_batch_fast(words, add_special_tokens=False)]
-        self.ids.add(np.array([i for ids in coded for i in ids], np.uint32), np.array([len(ids) for ids in coded], np.int64))
+        self._learn(words)
         ids, size = self.ids.of(place)
         row = np.repeat(parts.row, size)
         out = np.zeros(len(ids) + len(texts.offsets) - 1, np.uint32)
         out[np.arange(len(ids)) + row] = ids
         return out, np.bincount(row, minlength=len(texts.offsets) - 1) + 1
 
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words."""
+        encode = lambda texts: [x.ids for x in self.coder.encode_batch_fast(texts, add_special_tokens=False)]
+        plain = np.array([LATIN_WORD(w) is not None for w in words], bool)
+        # A word of such letters ends with the first id that ends a word, so many can be encoded at once.
+        letters = [w for w, simple in zip(words, plain) if simple]
+        joined = np.array([i for ids in encode([" ".join(letters[k : k + 64]) for k in range(0, len(letters), 64)]) for i in ids], np.uint32)
+        others = encode([w for w, simple in zip(words, plain) if not simple])
+        size = np.zeros(len(words), np.int64)
+        size[plain] = np.diff(np.flatnonzero(self.ends[joined]), prepend=-1)
+        size[~plain] = [len(ids) for ids in others]
+        ids = np.empty(size.sum(), np.uint32)
+        ids[np.repeat(plain, size)] = joined
+        ids[np.repeat(~plain, size)] = [i for word in others for i in word]
+        self.ids.add(ids, size)
+
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     """Pieces (doc_id, piece, start, length, ids_crc32) of at most ``capacity`` ids, with the task and the number there of each length."""

@@ -3,7 +3,7 @@
 One edit changes a word's letter counts by two at most: a letter less, a letter
 more, or both. A k-d tree splits the space of letter counts into cells of
 about equally many words. Each word lives in one cell and visits those that one
-edit can lead to, for its own length and its neighbours', which are few. Inside a
+edit can lead to, among words of its own length and of one letter more. Inside a
 cell smaller trees prune pairs of buckets by their boxes, a 64-bit sketch of the
 counts prunes pairs of words, and the order of letters decides about the rest.
 
@@ -30,7 +30,7 @@ SPOILED = 31
 SAMPLE, LONGEST = 50_000, 64
 #: A cell holds about so many words of one length; one with more is shared by several tasks.
 CELL_WORDS = 20_000
-BUCKET_WORDS = 64
+BUCKET_WORDS = 192
 
 #: Latin-1 letters by their place in a list of counts: a to z, then U+00C0 to U+00FF.
 LETTERS = np.zeros(256, np.int64)
@@ -88,7 +88,7 @@ def _split(counts: np.ndarray) -> tuple[int, int] | None:
     """The letter and the least count of the upper half that part some words most evenly."""
     if len(counts) < 2:
         return None
-    letter = np.argsort(-counts.var(axis=0), kind="stable")[:12]
+    letter = np.argsort(-counts.var(axis=0, dtype=np.float32), kind="stable")[:12]
     middle = np.maximum(np.median(counts[:, letter], axis=0).astype(int), 0)
     below = [((counts[:, l] < t).sum(), l, t) for l, m in zip(letter, middle) for t in (m, m + 1)]
     n, letter, least = max(below, key=lambda b: min(b[0], len(counts) - b[0]))
@@ -152,7 +152,7 @@ def reach(tree: Tree, counts: np.ndarray, more: int, less: int) -> tuple[np.ndar
     return done[:, 0], -1 - done[:, 1]
 
 
-def _visit(tree: Tree, shortest: int):
+def _visit(tree: Tree):
     """Rows for each word's own cell (home) and for all cells where it looks for others, by the length looked for."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,11 +161,9 @@ def _visit(tree: Tree, shortest: int):
                 some = batch.slice(low, 8192)
                 words = [w.encode("latin-1") for w in some.column(0).to_pylist()]
                 counts, size = letter_counts(words), np.array([len(w) for w in words], np.int64)
-                for home, more, less in ((True, 0, 0), (False, 1, 1), (False, 1, 0), (False, 0, 1)):
+                for home, more, less in ((True, 0, 0), (False, 1, 1), (False, 1, 0)):
                     row, cell = reach(tree, counts, more, less)
-                    length = size[row] + more - less
-                    row, cell, length = (x[length >= shortest] for x in (row, cell, length))
-                    yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(row)), some.column(1).take(pa.array(row)), pa.array(length), pa.array(cell), pa.array(np.full(len(row), home))],
+                    yield pa.RecordBatch.from_arrays([*(c.take(pa.array(row)) for c in some.columns), pa.array(size[row] + more - less), pa.array(cell), pa.array(np.full(len(row), home))],
                                                      ["word", "n", "length", "cell", "home"])
 
     return visit
@@ -229,24 +227,27 @@ def near_pairs(words: list[bytes], others: list[bytes]) -> tuple[np.ndarray, np.
 
 
 def _search_cell(cell: pa.Table) -> pa.Table:
-    """For each visitor of a cell its number of near words there and the most frequent one."""
+    """Number of near words and the most frequent one, of each visitor of a cell among its own words.
+
+    Words of one letter less visit a cell, not the reverse, so the cell's own words learn about them too.
+    """
+    # By frequency, then by code point, so that the first near word is the best.
+    cell = cell.sort_by([("n", "descending"), ("word", "ascending")])
     home = cell.column("home").to_numpy()
     words = np.array([w.encode("latin-1") for w in cell.column("word").to_pylist()], object)
-    n = cell.column("n").to_numpy()
-    visitors, others = np.flatnonzero(~home), np.flatnonzero(home)
-    # By frequency, then by code point, so that the first near word is the best.
-    others = np.array(sorted(others, key=lambda i: (-n[i], words[i])), np.int64)
-    size = np.array([len(w) for w in words[visitors]], np.int64)
-    near, best = np.zeros(len(words), np.int64), np.full(len(words), len(others))
-    for length in np.unique(size):
-        some = visitors[size == length]
+    size = np.array([len(w) for w in words], np.int64)
+    near, best = np.zeros(len(words), np.int64), np.full(len(words), len(words))
+    others = np.flatnonzero(home)
+    for length in np.unique(size[~home]):
+        some = np.flatnonzero(~home & (size == length))
         a, b = near_pairs(words[some].tolist(), words[others].tolist())
-        near += np.bincount(some[a], minlength=len(words))
-        np.minimum.at(best, some[a], b)
+        a, b = some[a], others[b]
+        for one, other in ((a, b), (b, a)) if len(others) and length < size[others[0]] else ((a, b),):
+            near += np.bincount(one, minlength=len(words))
+            np.minimum.at(best, one, other)
     found = np.flatnonzero(near)
-    form = others[best[found]]
-    column = cell.column("word").combine_chunks()
-    return pa.table({"word": column.take(pa.array(found)), "n_near": near[found], "form": column.take(pa.array(form)), "form_n": n[form]})
+    column, n = cell.column("word").combine_chunks(), cell.column("n").to_numpy()
+    return pa.table({"word": column.take(pa.array(found)), "n_near": near[found], "form": column.take(pa.array(best[found])), "form_n": n[best[found]]})
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -276,7 +277,7 @@ def spelling_variants(docs: DataFrame, shortest: int = 7, fewest: int = 2, times
     chosen = words.where(F.length("word") <= LONGEST).orderBy(F.xxhash64("word"), "word").limit(SAMPLE).select("word").collect()
     depth = int(np.ceil(np.log2(max(1.0, words.count() / (4 * CELL_WORDS)))))  # a few lengths hold most words
     tree = grow_tree(letter_counts([r.word.encode("latin-1") for r in chosen]), depth)
-    visits = words.mapInArrow(_visit(tree, shortest), "word string, n long, length long, cell long, home boolean")
+    visits = words.mapInArrow(_visit(tree), "word string, n long, length long, cell long, home boolean")
     visits = materialize(spark, visits, "spelling_visits")
 
     share = lambda test, most: F.greatest(F.ceil(F.count_if(test) / most), F.lit(1)).cast("int")

@@ -99,6 +99,14 @@ def stretches(texts: Texts, held: np.ndarray) -> Spans:
     return Spans(np.searchsorted(texts.offsets, start, "right") - 1, start, np.flatnonzero(ends) + 1)
 
 
+def merged(size: int, *places: np.ndarray) -> np.ndarray:
+    """All different ones of some places from 0 to ``size``, in order; much faster than sorting them."""
+    flags = np.zeros(size + 1, bool)
+    for some in places:
+        flags[some] = True
+    return np.flatnonzero(flags)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all bits depend on all others."""
     values = values ^ (values >> np.uint64(30))

@@ -109,7 +109,7 @@ def _stretches(texts: ts.Texts) -> tuple[ts.Texts, ts.Spans]:
         for back, byte in enumerate(reversed(wide), 1):
             ended &= data[np.maximum(at - back, 0)] == byte
         at = at[~ended]
-    start = np.union1d(at, offsets[:-1])
+    start = ts.merged(len(data), at, offsets[:-1])
     return ts.Texts(data, offsets), ts.Spans(np.searchsorted(offsets, start, "right") - 1, start, np.append(start[1:], len(data)))
 
 
@@ -138,9 +138,9 @@ class _Block:
         # A stretch that either tokenizer changes takes no part; its documents have no tokens.
         ids = [flat[np.repeat(whole, n)] for flat, n in zip(ids, number)]
         end = [np.cumsum(width[flat]) for flat, width in zip(ids, self.width)]
-        edge = np.union1d(*end)
+        edge = ts.merged(int(size[whole].sum()), *end)
         first, second = (np.searchsorted(e, edge) for e in end)
-        groups = np.intersect1d(*end)
+        groups = edge[(end[0][first] == edge) & (end[1][second] == edge)]
         owner = np.flatnonzero(whole)[np.searchsorted(np.cumsum(size[whole]), edge)] if len(edge) else np.zeros(0, np.int64)
         per = lambda rows: np.bincount(rows, minlength=len(stretches))
         owner_of_group = owner[np.searchsorted(edge, groups)]
