@@ -6,10 +6,12 @@ a model of how likely a symbol follows the four before it. Where a class has
 not seen a spelling, its model backs off to shorter contexts, whose counts both
 classes share, so a rare expression speaks for neither class by chance.
 
-Whole words and pairs of neighbouring words have such models too, so that ordinary
-words can be toxic together, and words of any script by themselves. There are ever
-more of them in more texts, so their evidence is a table that is joined to the texts.
-Spellings speak for words that the labelled texts don't hold.
+Whole words and pairs of neighbouring words have models as well, so that ordinary
+words can be toxic together, and words of any script by themselves. They back off
+to how many texts of either class hold the expression. There are ever more
+expressions in more texts, so those that are clearly likelier in toxic texts are a table, and it is
+joined to the texts. Before each shuffle, a filter of fixed size leaves out rows that
+can't match: texts without a label, and expressions that speak for neither class.
 
 A text's evidence is the difference of the two log-likelihoods of its words,
 divided by its length. All labelled texts are counted.
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm import textscan as ts
+from pitwall.llm.membership import Members
 from pitwall.storage import materialize
 
 ORDER = 5
@@ -34,6 +37,8 @@ SPELLINGS = SYMBOLS**ORDER
 DISCOUNT = 0.75
 #: A word counts as an expression of its class from this log-likelihood difference on.
 CLEAR = 2.0
+#: What is counted.
+SPELLING, WORD, PAIR = range(3)
 
 LETTER = ts.byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 #: a-z are 1 to 26, bytes of other characters 27 to 30, the edge of a word 0.
@@ -62,27 +67,13 @@ def spellings(texts: ts.Texts) -> tuple[ts.Spans, np.ndarray, np.ndarray]:
     return words, code, word
 
 
-def count_spellings(labelled: DataFrame) -> DataFrame:
-    """(code, toxic, n): how often each class of the rows (text, toxic) has each spelling."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            toxic = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), np.int64)
-            codes, times, row = [], [], 0
-            for texts in ts.slices(batch.column(0)):
-                words, code, word = spellings(texts)
-                code = code | toxic[row + words.row[word]] << 25
-                row += len(texts.offsets) - 1
-                found, n = np.unique(code, return_counts=True)
-                codes.append(found)
-                times.append(n)
-            if codes:
-                found, inverse = np.unique(np.concatenate(codes), return_inverse=True)
-                n = np.bincount(inverse, np.concatenate(times)).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"code": found & (SPELLINGS - 1), "toxic": found >> 25, "n": n})
-
-    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "code long, toxic long, n long")
-    return counted.groupBy("code", "toxic").agg(F.sum("n").alias("n"))
+def _spelling_counts(texts: ts.Texts, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different spellings, and how often toxic texts and others have each."""
+    words, code, word = spellings(texts)
+    code = code | toxic[words.row[word]] << 25
+    found, n = np.unique(code, return_counts=True)
+    code, label = found & (SPELLINGS - 1), found >> 25
+    return code, n * label, n * (1 - label), np.zeros_like(n)
 
 
 def _shared_backoff(seen: np.ndarray) -> np.ndarray:
@@ -121,22 +112,22 @@ class EvidenceTable(NamedTuple):
         return self.rows[self.place[code // SYMBOLS], code % SYMBOLS]
 
 
-def evidence_table(code: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> EvidenceTable:
-    """For each spelling, the toxic class's log-likelihood of its last symbol less the other's.
+def evidence_table(toxic: tuple[np.ndarray, np.ndarray], civil: tuple[np.ndarray, np.ndarray]) -> EvidenceTable:
+    """For each spelling, the toxic class's log-likelihood of its last symbol less the other's, from (spellings, counts) of both.
 
     In a context that neither class has seen both back off to the same
     probability, so it is no evidence.
     """
-    shared = _shared_backoff(np.unique(code))
+    code = np.unique(np.concatenate([toxic[0], civil[0]]))
+    shared = _shared_backoff(code)
     seen = np.unique(code // SYMBOLS)
     place = np.zeros(SPELLINGS // SYMBOLS, np.int32)
     place[seen] = np.arange(1, len(seen) + 1)
     rows = np.zeros((len(seen) + 1, SYMBOLS), np.float16)
     counts = []
-    for label in (1, 0):
-        chosen = toxic == label
-        order = np.argsort(code[chosen])
-        counts.append((code[chosen][order], n[chosen][order]))
+    for codes, n in (toxic, civil):
+        order = np.argsort(codes)
+        counts.append((codes[order], n[order]))
     contexts = SYMBOLS ** (ORDER - 1)
     step = contexts // SYMBOLS
     for low in range(0, contexts, step):
@@ -151,84 +142,125 @@ def evidence_table(code: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> Eviden
     return EvidenceTable(place, rows)
 
 
-def _word_pairs(texts: ts.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word its text, the hash of the word before (0 at the start), its own, and that of both."""
+def _expressions(texts: ts.Texts) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The text of each word, and hashes of the word (kind WORD) and of it with the word before (PAIR)."""
     words = ts.spans(texts, LETTER)
     word = ts.span_hashes(texts, words, ts.LOWER_ASCII)
     before = np.zeros_like(word)
     inner = np.flatnonzero(words.row[1:] == words.row[:-1]) + 1
     before[inner] = word[inner - 1]
-    pair = ts.mix(ts.mix(before + np.uint64(1)) + word)
-    return words.row, before.view(np.int64), word.view(np.int64), pair.view(np.int64)
+    return words.row, {WORD: word.view(np.int64), PAIR: ts.mix(ts.mix(before + np.uint64(1)) + word).view(np.int64)}
+
+
+def _expression_counts(row: np.ndarray, expression: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different expressions, how often toxic texts and others have each, and how many texts do."""
+    order = np.lexsort((row, expression))
+    row, expression = row[order], expression[order]
+    new = np.ones(len(row), bool)
+    new[1:] = expression[1:] != expression[:-1]
+    other_text = new.copy()
+    other_text[1:] |= row[1:] != row[:-1]
+    number = np.cumsum(new) - 1
+    in_toxic = np.bincount(number, toxic[row], new.sum()).astype(np.int64)
+    return expression[new], in_toxic, np.bincount(number, minlength=new.sum()) - in_toxic, np.bincount(number[other_text], minlength=new.sum())
 
 
-def count_pairs(labelled: DataFrame) -> DataFrame:
-    """(before, word, pair, toxic, civil): how often each class of the rows (text, toxic) has each pair of words."""
+COUNTS = "kind int, code long, toxic long, civil long, texts long"
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _counted(labelled: DataFrame, count) -> DataFrame:
+    """Sums of what ``count`` finds in slices of the rows (text, toxic): (kind, codes, toxic, civil, texts)."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label, first = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), np.int64), 0
             for texts in ts.slices(batch.column(0)):
-                row, before, word, pair = _word_pairs(texts)
-                found, at, inverse = np.unique(pair, return_index=True, return_inverse=True)
-                toxic = np.bincount(inverse, label[first + row], len(found)).astype(np.int64)
-                civil = np.bincount(inverse, minlength=len(found)) - toxic
-                first += len(texts.offsets) - 1
-                yield pa.RecordBatch.from_pydict({"before": before[at], "word": word[at], "pair": found, "toxic": toxic, "civil": civil})
+                n = len(texts.offsets) - 1
+                for kind, *columns in count(texts, label[first : first + n]):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind), pa.int32()), *(pa.array(c, pa.int64()) for c in columns)],
+                                                     ["kind", "code", "toxic", "civil", "texts"])
+                first += n
+
+    found = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(rows, COUNTS)
+    return found.groupBy("kind", "code").agg(*[F.sum(c).alias(c) for c in ("toxic", "civil", "texts")])
+
+
+def repeated_in_toxic(toxic_texts: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """(code) of expressions that toxic texts hold twice or more, and the share of different ones among all, by kind."""
 
-    counted = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "before long, word long, pair long, toxic long, civil long")
-    return counted.groupBy("before", "word", "pair").agg(F.sum("toxic").alias("toxic"), F.sum("civil").alias("civil"))
+    def count(texts: ts.Texts, toxic: np.ndarray):
+        row, found = _expressions(texts)
+        for kind, expression in found.items():
+            yield kind, *_expression_counts(row, expression, toxic)
 
+    found = materialize(toxic_texts.sparkSession, _counted(toxic_texts, count), "toxic_expressions")
+    spare = found.groupBy("kind").agg((F.count("*") / F.sum("toxic")).alias("share")).collect()
+    return found.where("toxic > 1").select("code"), {kind: share for kind, share in spare}
 
-def phrase_evidence(pairs: DataFrame) -> DataFrame:
-    """(phrase, is_pair, weight): the evidence of every word and pair that either class has seen.
 
-    Both classes back off to how many different words a word follows.
+def count_classes(labelled: DataFrame, repeated: Members) -> DataFrame:
+    """(kind, code, toxic, civil, texts): how often each class has each spelling and each of the ``repeated`` expressions.
+
+    The counts of all expressions of a kind stand under code NULL.
     """
-    spark = pairs.sparkSession
-    pairs = materialize(spark, pairs, "toxicity_pairs")
-    sums = []
-    for label in ("toxic", "civil"):
-        sums += [F.sum(label).alias(f"{label}_all"), F.count_if(F.col(label) > 0).alias(f"{label}_kinds")]
-    words = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("civil").alias("civil"), F.count("*").alias("follows"))
-    words = materialize(spark, words, "toxicity_words")
-    total = words.agg(F.sum("follows").alias("pairs"), *sums).first()
-    backoff = F.col("follows") / F.lit(float(total.pairs or 1))
-
-    def weight(all_of) -> Column:
-        logs = []
-        for label in ("toxic", "civil"):
-            n, kinds = all_of(f"{label}_all"), all_of(f"{label}_kinds")
-            likely = (F.greatest(F.col(label) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * backoff) / n
-            logs.append(F.log(F.when(n > 0, likely).otherwise(backoff)))
-        return (logs[0] - logs[1]).cast("float").alias("weight")
-
-    alone = words.select(F.col("word").alias("phrase"), F.lit(False).alias("is_pair"), weight(lambda name: F.lit(total[name] or 0)))
-    after = pairs.join(pairs.groupBy("before").agg(*sums), "before").join(words.select("word", "follows"), "word")
-    both = after.select(F.col("pair").alias("phrase"), F.lit(True).alias("is_pair"), weight(F.col))
-    return materialize(spark, alone.union(both), "toxicity_phrases")
-
-
-def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (key, copy, text) as one row for each different word and pair, with its number by the text's length."""
-    for batch in batches:
-        key, copy, first = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
-        for texts in ts.slices(batch.column(2)):
-            row, _, word, pair = _word_pairs(texts)
-            length = np.bincount(row, minlength=len(texts.offsets) - 1)
-            for phrase in (word, pair):
-                order = np.lexsort((phrase, row))
-                r, p = row[order], phrase[order]
-                begin = np.flatnonzero(np.concatenate([[True], (r[1:] != r[:-1]) | (p[1:] != p[:-1])])) if len(r) else np.zeros(0, np.int64)
-                share = np.diff(begin, append=len(r)) / length[r[begin]]
-                at = first + r[begin]
-                yield pa.RecordBatch.from_pydict({"key": key[at], "copy": copy[at], "phrase": p[begin], "share": share.astype(np.float32)})
-            first += len(texts.offsets) - 1
+
+    def count(texts: ts.Texts, toxic: np.ndarray):
+        yield SPELLING, *_spelling_counts(texts, toxic)
+        row, found = _expressions(texts)
+        for kind, expression in found.items():
+            able = repeated.may_hold(expression)
+            yield kind, *_expression_counts(row[able], expression[able], toxic)
+            in_toxic = toxic[row].sum()
+            yield kind, pa.nulls(1, pa.int64()), [in_toxic], [len(row) - in_toxic], [0]
+
+    return materialize(labelled.sparkSession, _counted(labelled, count), "toxicity_counts")
+
+
+def clear_expressions(counts: DataFrame, spare: dict[int, float]) -> DataFrame:
+    """(phrase, kind, weight) of expressions whose evidence is beyond CLEAR, less CLEAR.
+
+    Counts are discounted by one, and what this frees goes to the share of texts
+    that hold the expression, which both classes have in common.
+    """
+    totals = {r.kind: r for r in counts.where("code is null").collect()}
+    weight = F.lit(None).cast("double")
+    for kind, share in spare.items():
+        total = totals[kind]
+        backoff = share * F.col("texts") / float(total.toxic + total.civil)
+        toxic, civil = (F.greatest(F.col(c) - 1, F.lit(0)) / float(max(total[c], 1)) + backoff for c in ("toxic", "civil"))
+        weight = F.when(F.col("kind") == kind, F.log(toxic / civil)).otherwise(weight)
+    found = counts.where(F.col("code").isNotNull() & (F.col("kind") != SPELLING) & (F.col("toxic") > 1))
+    found = found.select(F.col("code").alias("phrase"), "kind", (weight - CLEAR).alias("weight")).where("weight > 0")
+    return materialize(counts.sparkSession, found, "toxicity_phrases")
+
+
+def _list_phrases(clear: Members):
+    """Rows (key, copy, text) as one row for each different clear expression, with its number by the text's length."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, copy, first = batch.column(0).to_numpy(), batch.column(1).to_numpy(), 0
+            for texts in ts.slices(batch.column(2)):
+                row, found = _expressions(texts)
+                length = np.bincount(row, minlength=len(texts.offsets) - 1)
+                for phrase in found.values():
+                    able = np.flatnonzero(clear.may_hold(phrase))
+                    able = able[np.lexsort((phrase[able], row[able]))]
+                    r, p = row[able], phrase[able]
+                    new = np.ones(len(r), bool)
+                    new[1:] = (r[1:] != r[:-1]) | (p[1:] != p[:-1])
+                    begin = np.flatnonzero(new)
+                    share = np.diff(begin, append=len(r)) / length[r[begin]]
+                    at = first + r[begin]
+                    yield pa.RecordBatch.from_pydict({"key": key[at], "copy": copy[at], "phrase": p[begin], "share": share.astype(np.float32)})
+                first += len(texts.offsets) - 1
+
+    return rows
 
 
 OF_SPELLINGS = ("mean", "clear", "share")
-OF_PHRASES = ("words", "clear_words", "pairs", "clear_pairs")
-STATISTICS = OF_SPELLINGS + OF_PHRASES
+OF_PHRASES = {"clear_words": WORD, "clear_pairs": PAIR}
+STATISTICS = (*OF_SPELLINGS, *OF_PHRASES)
 
 
 def evidence(text: Column, table: EvidenceTable) -> Column:
@@ -249,15 +281,12 @@ def evidence(text: Column, table: EvidenceTable) -> Column:
     return F.arrow_udf(weigh, ", ".join(f"{s} double" for s in OF_SPELLINGS))(text)
 
 
-def with_evidence(docs: DataFrame, table: EvidenceTable, phrases: DataFrame) -> DataFrame:
+def with_evidence(docs: DataFrame, table: EvidenceTable, phrases: DataFrame, clear: Members) -> DataFrame:
     """``docs`` with a column _evidence, the STATISTICS of each text."""
     key = F.xxhash64("doc_id", "text")
     listed = docs.select(key.alias("key"), F.monotonically_increasing_id().alias("copy"), "text")
-    listed = listed.mapInArrow(_list_phrases, "key long, copy long, phrase long, share float")
-    sums = []
-    for name, chosen in (("words", ~F.col("is_pair")), ("pairs", F.col("is_pair"))):
-        for column, value in ((name, F.col("weight")), (f"clear_{name}", F.greatest(F.col("weight") - CLEAR, F.lit(0.0)))):
-            sums.append(F.sum(F.when(chosen, value * F.col("share")).otherwise(0.0)).alias(column))
+    listed = listed.mapInArrow(_list_phrases(clear), "key long, copy long, phrase long, share float")
+    sums = [F.sum(F.when(F.col("kind") == kind, F.col("weight") * F.col("share")).otherwise(0.0)).alias(name) for name, kind in OF_PHRASES.items()]
     # Repeated rows have one key; each copy is summed by itself, and one is enough.
     found = listed.join(phrases, "phrase").groupBy("key", "copy").agg(*sums).groupBy("key").agg(*[F.max(c).alias(c) for c in OF_PHRASES])
     found = found.select(F.col("key").alias("_key"), F.struct(*OF_PHRASES).alias("_phrases"))
@@ -271,6 +300,7 @@ class ToxicityModel(NamedTuple):
 
     table: EvidenceTable
     phrases: DataFrame
+    clear: Members
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -278,7 +308,7 @@ class ToxicityModel(NamedTuple):
 
         NULL and texts without letters get that of no evidence; repeated rows are scored alike.
         """
-        found = with_evidence(docs.drop("score"), self.table, self.phrases)
+        found = with_evidence(docs.drop("score"), self.table, self.phrases, self.clear)
         return found.withColumn("score", F.lit(1.0) / (1.0 + F.exp(-self._logit(F.col("_evidence"))))).drop("_evidence")
 
     def _logit(self, found: Column) -> Column:
@@ -308,17 +338,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     ``most_rows`` weigh the evidence, one text for each doc_id, so it is weighed
     on texts the counts don't hold. Without labelled rows every text scores one half.
     """
-    marked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
+    marked = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     fold = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(5))
     texts = docs.select("doc_id", "text")
-    # Labels grow with the documents, so they are never sent whole to every task.
-    learned = materialize(docs.sparkSession, texts.join(marked.where(fold > 0).hint("shuffle_hash"), "doc_id").select("text", "toxic"), "toxicity_texts")
-    counts = count_spellings(learned).toPandas()
-    table = evidence_table(*(counts[c].to_numpy() for c in ("code", "toxic", "n")))
-    phrases = phrase_evidence(count_pairs(learned))
-    chosen = marked.where(fold == 0).distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows)
+
+    def labelled(chosen: DataFrame) -> DataFrame:
+        # Labels grow with the documents, so they are never sent whole to every task.
+        able = Members.of(chosen.select(F.xxhash64("doc_id")))
+        return texts.where(able.passes(F.xxhash64("doc_id"))).join(chosen.hint("shuffle_hash"), "doc_id").select("text", "toxic")
+
+    learned = marked.where(fold > 0)
+    repeated, spare = repeated_in_toxic(labelled(learned.where("toxic = 1")))
+    counts = count_classes(labelled(learned), Members.of(repeated))
+    spelled = counts.where(F.col("kind") == SPELLING).select("code", "toxic", "civil").toPandas()
+    seen = [(spelled["code"].to_numpy()[n > 0], n[n > 0]) for n in (spelled["toxic"].to_numpy(), spelled["civil"].to_numpy())]
+    table = evidence_table(*seen)
+    phrases = clear_expressions(counts, spare)
+    clear = Members.of(phrases.select("phrase"))
+    chosen = marked.where(fold == 0).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows)
     weighed = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    rows = with_evidence(weighed, table, phrases).select("toxic", "_evidence.*").toPandas()
+    rows = with_evidence(weighed, table, phrases, clear).select("toxic", "_evidence.*").toPandas()
     rows = rows.sort_values(list(rows.columns))
     x = np.sqrt(np.maximum(rows[list(STATISTICS)].to_numpy(float), 0))
-    return ToxicityModel(table, phrases, _logistic(x, rows["toxic"].to_numpy(float)) if len(rows) else np.zeros(len(STATISTICS) + 1))
+    return ToxicityModel(table, phrases, clear, _logistic(x, rows["toxic"].to_numpy(float)) if len(rows) else np.zeros(len(STATISTICS) + 1))
