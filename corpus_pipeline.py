@@ -1,7 +1,9 @@
 """Turn a table of documents into token ids for training, in five stages.
 
 Each stage works on all that the one before it kept and applies one operator.
-All but the last return the columns of documents.
+All but the last return the columns of documents unchanged, also columns named like
+those that an operator adds. NULL and empty texts have no words, so the first stage
+drops them; repeated rows are judged alike, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,16 +15,21 @@ from pitwall.llm import byte_bpe, mixing, quality_rules, shingle_join, toxicity
 from pitwall.storage import workspace
 
 
+def _carried(docs: DataFrame, *needed: str) -> DataFrame:
+    """Whole rows in one column, beside the columns that an operator needs."""
+    return docs.select(F.struct("*").alias("row"), *needed)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the basic limits or a learned quality rule."""
     rules = quality_rules.fit_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_rules.judge_quality(docs, rules).where("kept").select(docs.columns)
+    return quality_rules.judge_quality(_carried(docs, "text"), rules).where("kept").select("row.*")
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic with a probability of 0.7 or more."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return model.score(docs).where("score < 0.7").select(docs.columns)
+    return model.score(_carried(docs, "doc_id", "text")).where("score < 0.7").select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +39,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents until each source has its share of the words."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(_carried(docs, "doc_id", "text", "source")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

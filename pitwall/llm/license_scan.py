@@ -4,8 +4,9 @@ Every pair of neighbouring words of a text is joined by its hash to the places
 it has in a small table of notices. A notice that stands in the text puts all
 its pairs on one diagonal (place in the text less place in the notice), so the
 pairs on each diagonal are its votes. A word added or left out moves the rest of
-a notice to a neighbouring diagonal, so neighbours are merged, and a notice
-counts as found if enough of its pairs are there. Only Spark's own functions run.
+a notice to a neighbouring diagonal, so neighbours are merged into one span. A span
+is verified by the words of the notice that stand in it in their order: it counts as
+found if they are enough. Only Spark's own functions run.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8, **wordings) -> DataFra
     ``n_base`` counts the places of all PHRASES, of which first_word and
     last_word are the smallest and largest start (NULL without any).
     ``base_labels`` names the phrases found; ``labels`` also the notices of
-    which at least ``coverage`` of the word pairs stand close together. Both are
+    which at least ``coverage`` of the words stand close together in order. Both are
     sorted and joined by commas. ``score`` is the largest such share of any
     wording. NULL and empty texts have no words and no labels. Repeated rows get
     equal results. Needs doc_id and text; an empty table gives an empty table.
@@ -63,19 +64,21 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8, **wordings) -> DataFra
     pairs = F.broadcast(notice_pairs(docs.sparkSession, **wordings))
     words = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
                         F.regexp_extract_all(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0)).alias("words"))
-    hashed = F.expr("zip_with(words, slice(words, 2, size(words)), (a, b) -> xxhash64(a, b))")
-    spread = words.select("key", "words", F.posexplode(hashed).alias("place", "pair"))
-    hits = spread.join(pairs, "pair").where("get(words, place) = one and get(words, place + 1) = two")
+    hashed = F.expr("zip_with(words, slice(words, 2, size(words)), (a, b) -> struct(xxhash64(a, b) AS pair, a AS first, b AS second))")
+    # Each pair takes its own two words along, not the text, so time grows with the text's length only.
+    spread = words.select("key", F.posexplode(hashed).alias("place", "w")).select("key", "place", "w.*")
+    hits = spread.join(pairs, "pair").where("first = one and second = two")
 
     diagonals = hits.groupBy("key", "notice", "label", "base", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
-    diagonals = diagonals.agg(F.collect_set("at").alias("found")).withColumn("votes", F.size("found"))
-    # One pair alone, such as "under the", is no trace of a longer notice.
-    diagonals = diagonals.where("votes = pairs or (not base and votes > 1)")
+    diagonals = diagonals.agg(F.collect_set("at").alias("found"))
+    diagonals = diagonals.where("not base or size(found) = pairs")
     along = Window.partitionBy("key", "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.lit(DRIFT), F.lit(True)) | F.col("base")
-    places = diagonals.withColumn("place", F.sum(apart.cast("int")).over(along)).groupBy("key", "notice", "label", "base", "pairs", "place")
-    places = places.agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("votes"), F.min("diagonal").alias("start"))
-    places = places.withColumn("share", F.col("votes") / F.col("pairs"))
+    places = diagonals.withColumn("span", F.sum(apart.cast("int")).over(along)).groupBy("key", "notice", "label", "base", "pairs", "span")
+    places = places.agg(F.flatten(F.collect_list("found")).alias("found"), F.min("diagonal").alias("start"))
+    # A pair that stands in order vouches for both its words.
+    in_order = F.size(F.array_union("found", F.transform("found", lambda at: at + 1)))
+    places = places.withColumn("share", in_order / (F.col("pairs") + 1))
 
     base, whole = F.col("base"), F.col("share") >= coverage
     named = lambda test: F.concat_ws(",", F.array_sort(F.collect_set(F.when(test, F.col("label")))))

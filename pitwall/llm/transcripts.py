@@ -35,10 +35,11 @@ STATES = 2 * len(ROLES)
 
 
 class Line(NamedTuple):
-    """A line's features as one number, and its text without the marker."""
+    """A line's features as one number, its text without the marker, and the whole line."""
 
     feature: int
     text: str
+    whole: str
 
 
 def read_lines(text: str) -> list[Line]:
@@ -56,7 +57,7 @@ def read_lines(text: str) -> list[Line]:
             if role or found[0].rstrip().endswith(":"):
                 kind, rest = role or "name", line[found.end() :]
         feature = KINDS.index(kind) * 8 + blank * 4 + line.rstrip().endswith("?") * 2 + (len(line) > LONG)
-        lines.append(Line(feature, rest))
+        lines.append(Line(feature, rest, line))
         blank = False
     return lines
 
@@ -118,7 +119,10 @@ def fit_speakers(known: DataFrame) -> SpeakerModel:
 
 
 def parse_turns(text: Column, model: SpeakerModel) -> Column:
-    """The turns of a transcript as an array of (role, text); empty for NULL and blank texts."""
+    """The turns of a transcript as an array of (role, text); empty for NULL and blank texts.
+
+    A speaker's marker is left out only where it begins a turn.
+    """
 
     def parse(column: pa.Array) -> pa.Array:
         out = []
@@ -128,8 +132,8 @@ def parse_turns(text: Column, model: SpeakerModel) -> Column:
             for line, state in zip(lines, model.speakers([x.feature for x in lines]) if lines else []):
                 if state < len(ROLES) or not turns:
                     turns.append({"role": ROLES[state % len(ROLES)], "text": line.text})
-                else:
-                    turns[-1]["text"] += "\n" + line.text
+                else:  # what looks like a marker inside a turn is text
+                    turns[-1]["text"] += "\n" + line.whole
             out.append(turns)
         return pa.array(out, pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})))
 

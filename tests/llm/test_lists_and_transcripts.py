@@ -34,3 +34,16 @@ def test_lines_of_unknown_speakers_are_not_counted(spark):
     model = transcripts.fit_speakers(spark.createDataFrame(known, "text string, speakers array<int>"))
     seen = transcripts.fit_speakers(spark.createDataFrame([("User: hi", [1])], "text string, speakers array<int>"))
     assert (model.first == seen.first).all() and (model.step == seen.step).all() and (model.seen[1] == seen.seen[1]).all()
+
+
+def test_text_that_looks_like_a_marker_stays(spark):
+    # Made-up chats, in which only two speakers mark their turns.
+    known = [("User: how?\nAssistant: so\nthen so\nand so", [1, 2, 5, 5])] * 30
+    model = transcripts.fit_speakers(spark.createDataFrame(known, "text string, speakers array<int>"))
+    text = "User: how?\nAssistant: so\nNote: stir well\nA\nWarning: hot"
+    (chat,) = transcripts.format_transcripts(spark.createDataFrame([(text,)], "text string"), model).collect()
+    said = "\n".join(t.text for t in chat.turns)
+    states = model.speakers([x.feature for x in transcripts.read_lines(text)])
+    for line, state in zip(text.split("\n"), states):
+        assert state < 3 or line in said
+    assert 5 in states
