@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitwall import storage
 from pitwall.ml import evaluate, prepare, stats, train
 from pitwall.operators.current import current
-from pitwall.plans import driver_race, lap_features as lapf, reports, results as res
+from pitwall.plans import championship, driver_race, lap_features as lapf, race_reports, reports, results as res
 from pitwall.sources import lake
 from pitwall.sources import raw
 from pitwall.streaming import live
@@ -145,8 +145,33 @@ def driver_form_carryover(spark: SparkSession, base: str) -> DataFrame:
     return res.continue_form(spark, latest, starts, f"{where}/history=0", f"{where}/history=1")
 
 
+def championship_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Points, wins and standing of every driver and team after each race of a season."""
+    return championship.standings(_read(spark, base, "session_results"), _read(spark, base, "laps"))
+
+
+def teammate_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """How often each of two teammates qualified and finished ahead in a season, and their mean race pace gap."""
+    return championship.teammates(_read(spark, base, "session_results"), _read(spark, base, "laps"))
+
+
+def race_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every driver of a race by name and team, with grid, finish, points, laps, best lap and pit stops."""
+    return race_reports.race_report(_read(spark, base, "laps"), _read(spark, base, "session_results"), _read(spark, base, "session_drivers"))
+
+
 # Laps ---------------------------------------------------------------------
 
+def race_trace(spark: SparkSession, base: str) -> DataFrame:
+    """On every race lap, each driver's time gap on track to the leader and to the car ahead."""
+    return race_reports.race_trace(_read(spark, base, "laps"))
+
+
+def booleans_to_int(spark: SparkSession, base: str) -> DataFrame:
+    """The true/false flags of every current lap as integers, for numeric tables."""
+    return reports.lap_flags(_read(spark, base, "laps"))
+
+
 def current_laps(spark: SparkSession, base: str) -> DataFrame:
     """The latest fetch of every session's laps, each lap once."""
     return reports.current_laps(_read(spark, base, "laps"))

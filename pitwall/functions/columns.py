@@ -6,7 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NS_PER_MS = 1_000_000.0
@@ -44,6 +44,11 @@ def digits_to_int(c: str | Column) -> Column:
     return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
+def booleans_to_int(df: DataFrame) -> DataFrame:
+    """``df`` with every true/false column as 1 and 0; NULL stays NULL."""
+    return df.withColumns({name: F.col(f"`{name}`").cast("int") for name, kind in df.dtypes if kind == "boolean"})
+
+
 # Finishing band of a classified position: 1-5, 6-10, 11-15, 16 and beyond.
 BAND_UPPER_BOUNDS = (5, 10, 15)
 

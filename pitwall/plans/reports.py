@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import digits_to_int, to_int
+from pitwall.functions.columns import booleans_to_int, digits_to_int, to_int
 from pitwall.operators.current import current
 from pitwall.plans.driver_race import laps_with_weather
 from pitwall.sources.raw import typed_laps, typed_weather
@@ -51,6 +51,12 @@ def track_status_codes(laps: DataFrame) -> DataFrame:
     )
 
 
+def lap_flags(laps: DataFrame) -> DataFrame:
+    """The true/false flags of every current lap as integers."""
+    return booleans_to_int(_laps(laps, None).select(
+        *KEY, "lap_number", "is_personal_best", "fresh_tyre", "deleted", F.col("generated").alias("feed_generated"), "is_accurate"))
+
+
 def tyre_change_count(laps: DataFrame) -> DataFrame:
     """Laps on a tyre life of exactly one, per race and driver; drivers with none have no row."""
     return (

@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,10 +158,20 @@ _COMPATIBLE = {
     T.DoubleType: (T.FloatType, T.DoubleType) + _INTEGRAL,
     T.StringType: (T.StringType,),
     T.BooleanType: (T.BooleanType,),
-    T.TimestampType: (T.TimestampType, T.TimestampNTZType),
+    # Collectors that keep nanoseconds store moments as whole numbers, counted from 1970 in UTC.
+    T.TimestampType: (T.TimestampType, T.TimestampNTZType, T.LongType),
 }
 
 
+def moment(nanos: str | Column) -> Column:
+    """The timestamp that a number of nanoseconds since 1970-01-01 00:00 UTC names, whatever the session's time zone.
+
+    Whole-number arithmetic keeps every microsecond; what lies below is cut off, also before 1970.
+    """
+    nanos = F.col(nanos) if isinstance(nanos, str) else nanos
+    return F.timestamp_micros(F.call_function("div", nanos - F.pmod(nanos, F.lit(1000)), F.lit(1000)))
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a required column or stores it with an unusable type."""
 
@@ -196,17 +206,21 @@ def conform(df: DataFrame, table: str, required: Iterable[str] | None = None) ->
     """Check ``df`` against the declared schema of ``table`` and project it onto it.
 
     Optional columns that are absent come back as typed NULLs; compatible
-    stored types are widened to the declared ones. Extra columns are dropped.
+    stored types are widened to the declared ones, and moments stored as
+    nanoseconds become timestamps. Extra columns are dropped.
     """
     declared = SCHEMAS[table]
     validate_schema(df.schema, declared, REQUIRED[table] if required is None else required, table)
-    present = set(df.columns)
-    return df.select(
-        [
-            (F.col(n).cast(t) if n in present else F.lit(None).cast(t)).alias(n)
-            for n, t in declared.items()
-        ]
-    )
+    stored = {f.name: f.dataType for f in df.schema.fields}
+
+    def read(name: str, kind: T.DataType) -> Column:
+        if name not in stored:
+            return F.lit(None).cast(kind)
+        if isinstance(kind, T.TimestampType) and isinstance(stored[name], T.LongType):
+            return moment(name)
+        return F.col(name).cast(kind)
+
+    return df.select([read(n, t).alias(n) for n, t in declared.items()])
 
 
 def read_table(spark: SparkSession, path: str, table: str,
@@ -215,11 +229,6 @@ def read_table(spark: SparkSession, path: str, table: str,
     return conform(spark.read.parquet(path), table, required)
 
 
-def read_tables(spark: SparkSession, base: str, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
-    """Read ``<base>/<name>.parquet`` for each raw table name."""
-    return {n: read_table(spark, f"{base.rstrip('/')}/{n}.parquet", n) for n in names}
-
-
 def snake_case(name: str) -> str:
     """``SpeedI1`` -> ``speed_i1``, ``IsPersonalBest`` -> ``is_personal_best``."""
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
