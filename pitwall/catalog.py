@@ -10,11 +10,14 @@ what they read back from storage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import storage
 from pitwall.ml import evaluate, prepare, stats, train
+from pitwall.ml.store import SETTINGS, TunedModels
 from pitwall.operators.current import current
 from pitwall.plans import championship, driver_race, lap_features as lapf, race_reports, reports, results as res
 from pitwall.sources import lake
@@ -342,7 +345,7 @@ def model_matrix(spark: SparkSession, base: str) -> DataFrame:
 def align_holdout_to_training(spark: SparkSession, base: str) -> DataFrame:
     """The holdout's model table with exactly the training table's columns and types."""
     tr, ho = _model_rows(spark, base)
-    train_matrix = prepare.fitted_matrix(tr, tr).drop("team_index")
+    train_matrix = prepare.fitted_matrix(tr, tr)
     return prepare.align_to(prepare.fitted_matrix(tr, ho), train_matrix.schema)
 
 
@@ -414,49 +417,43 @@ def label_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return evaluate.label_accuracy(_grid_predictions(spark, base))
 
 
-_TUNED_COLUMNS = {
-    "random_forest": (("numTrees", "num_trees", "int"), ("maxDepth", "max_depth", "int")),
-    "logistic_regression": (("regParam", "reg_param", "double"),
-                            ("elasticNetParam", "elastic_net_param", "double")),
-    "decision_tree": (("maxDepth", "max_depth", "int"),),
-}
+def _tuned(spark: SparkSession, base: str, where: str | None, *names: str) -> TunedModels:
+    """The tuned models in ``where``, or in a new folder; those missing there are tuned first."""
+    models = TunedModels(spark, where or storage.workspace(spark, "tuned_models"))
+    models.tune_missing(lambda: _model_rows(spark, base)[0], *names)
+    return models
 
 
-def _tune_and_save(spark: SparkSession, base: str, model: str) -> DataFrame:
-    tr, _ = _model_rows(spark, base)
-    tuned = train.tune(tr, model)
-    train.save(tuned.best, storage.workspace(spark, f"model_{model}"))
-    return stats.grid_table(spark, tuned, _TUNED_COLUMNS[model])
+def train_random_forest(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of the random forest grid; the best is refitted and saved in ``where``."""
+    return _tuned(spark, base, where, "random_forest").settings("random_forest")
 
 
-def train_random_forest(spark: SparkSession, base: str) -> DataFrame:
-    """Cross-validated accuracy of the random forest grid; the best is refitted and saved."""
-    return _tune_and_save(spark, base, "random_forest")
+def train_logistic_regression(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of the logistic regression grid; the best is refitted and saved in ``where``."""
+    return _tuned(spark, base, where, "logistic_regression").settings("logistic_regression")
 
 
-def train_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
-    """Cross-validated accuracy of the logistic regression grid; the best is refitted and saved."""
-    return _tune_and_save(spark, base, "logistic_regression")
+def train_decision_tree(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of the decision tree grid; the best is refitted and saved in ``where``."""
+    return _tuned(spark, base, where, "decision_tree").settings("decision_tree")
 
 
-def train_decision_tree(spark: SparkSession, base: str) -> DataFrame:
-    """Cross-validated accuracy of the decision tree grid; the best is refitted and saved."""
-    return _tune_and_save(spark, base, "decision_tree")
+def best_params(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Winning hyper-parameters of the three tuned classifiers, taken from ``where`` if they are there."""
+    models = _tuned(spark, base, where, *SETTINGS)
+    rows = [(name, setting, str(value)) for name in SETTINGS for setting, value in models.best_settings(name).items()]
+    rows.append(("logistic_regression", "max_iter", str(train.logistic_regression().getMaxIter())))
+    return spark.createDataFrame(rows, "model string, param string, value string")
 
 
-def best_params(spark: SparkSession, base: str) -> DataFrame:
-    """Winning hyper-parameters of the three tuned classifiers."""
-    tr, _ = _model_rows(spark, base)
-    rows = []
-    for model, columns in _TUNED_COLUMNS.items():
-        tuned = train.tune(tr, model)
-        best = max(range(len(tuned.metrics)), key=lambda i: (tuned.metrics[i], -i))
-        for name, out, kind in columns:
-            value = tuned.grid[best][name]
-            rows.append((model, out, str(int(value)) if kind == "int" else str(float(value))))
-        if model == "logistic_regression":
-            rows.append((model, "max_iter", "20"))
-    return spark.createDataFrame(rows, "model string, param string, value string")
+def tuned_models_holdout(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Accuracy of each tuned classifier per true band on the holdout season, scored with the models as loaded from ``where``."""
+    models = _tuned(spark, base, where, *SETTINGS)
+    holdout = storage.materialize(spark, prepare.labelled(_model_rows(spark, base)[1]))
+    scored = [evaluate.label_accuracy(train.predict(models.model(name), holdout), prepare.BAND, train.PREDICTED)
+              .select(F.lit(name).alias("model"), "band", "total", "correct", "accuracy_pct") for name in SETTINGS]
+    return reduce(DataFrame.unionByName, scored)
 
 
 def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
@@ -466,16 +463,15 @@ def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
     return train.predict(model, ho).select(*prepare.KEY, prepare.BAND, train.PREDICTED)
 
 
-def model_save_load(spark: SparkSession, base: str) -> DataFrame:
-    """Predictions of a fitted forest and of its saved-then-loaded copy, side by side."""
-    tr, ho = _model_rows(spark, base)
-    model = train.fit(tr, train.random_forest(20, 5))
-    where = storage.workspace(spark, "model_random_forest")
-    train.save(model, where)
-    train.save(model, where)
-    loaded = train.load(where)
+def model_save_load(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Holdout predictions of the tuned random forest and of a copy saved twice and loaded, side by side."""
+    ho = _model_rows(spark, base)[1]
+    model = _tuned(spark, base, where, "random_forest").model("random_forest")
+    copy = storage.workspace(spark, "model_random_forest")
+    for _ in range(2):
+        train.save(model, copy)
     before = train.predict(model, ho).select(*prepare.KEY, F.col(train.PREDICTED).alias("predicted_before"))
-    after = train.predict(loaded, ho).select(*prepare.KEY, F.col(train.PREDICTED).alias("predicted_after"))
+    after = train.predict(train.load(copy), ho).select(*prepare.KEY, F.col(train.PREDICTED).alias("predicted_after"))
     return before.join(after, list(prepare.KEY))
 
 
@@ -488,21 +484,21 @@ def time_based_cv(spark: SparkSession, base: str) -> DataFrame:
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     """Features ranked by importance in a forest of the finishing band."""
     tr, _ = _model_rows(spark, base)
-    return stats.importance_table(spark, train.fit(tr, train.random_forest(20, 10)), tr)
+    return stats.importance_table(spark, train.fit(tr, train.random_forest(20, 10), categories=False), tr)
 
 
 def train_boosted_trees(spark: SparkSession, base: str) -> DataFrame:
     """Holdout accuracy of one-against-rest boosted trees against the majority band."""
     tr, ho = _model_rows(spark, base)
-    return train.holdout_report(tr, ho, train.fit(tr, train.boosted_trees()))
+    return train.holdout_report(tr, ho, train.fit(tr, train.boosted_trees(), categories=False))
 
 
 def train_neural_network(spark: SparkSession, base: str) -> DataFrame:
     """Holdout accuracy of a one-hidden-layer perceptron against the majority band."""
     tr, ho = _model_rows(spark, base)
     classes = len(prepare.fit_label_order(tr))
-    net = train.perceptron(train.feature_width(tr), classes)
-    return train.holdout_report(tr, ho, train.fit(tr, net, scale=True))
+    net = train.perceptron(len(prepare.numeric_features(tr)), classes)
+    return train.holdout_report(tr, ho, train.fit(tr, net, scale=True, categories=False))
 
 
 # Streams ------------------------------------------------------------------

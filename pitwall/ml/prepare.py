@@ -52,20 +52,20 @@ def present_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
     return [c for c in cols if counts[c] > 0]
 
 
-def feature_stages(numeric: Sequence[str]) -> tuple[list, list[str]]:
+def feature_stages(numeric: Sequence[str], categories: bool = True) -> tuple[list, list[str]]:
     """Stages that turn prepared rows into a ``features`` vector, and its input columns.
 
-    Mean fill of the numeric columns, one dummy per training compound (NULL or
-    unseen compounds give all zeros), the track-status integer as is.
+    Mean fill of the ``numeric`` columns. With ``categories`` also one dummy per
+    training compound (NULL or unseen compounds give all zeros) and the
+    track-status integer as is.
     """
-    filled = [f"{c}_filled" for c in numeric]
-    stages = [
-        Imputer(strategy="mean", inputCols=list(numeric), outputCols=filled),
-        StringIndexer(inputCol="compound_first", outputCol="compound_index", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["compound_index"], outputCols=["compound"], dropLast=True,
-                      handleInvalid="keep"),
-    ]
-    inputs = [*filled, "track_status_int", "compound"]
+    inputs = [f"{c}_filled" for c in numeric]
+    stages = [Imputer(strategy="mean", inputCols=list(numeric), outputCols=list(inputs))]
+    if categories:
+        # The indexer puts unknown compounds last, and the last one has no dummy.
+        stages += [StringIndexer(inputCol="compound_first", outputCol="compound_index", handleInvalid="keep"),
+                   OneHotEncoder(inputCols=["compound_index"], outputCols=["compound"], dropLast=True)]
+        inputs += ["track_status_int", "compound"]
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     return stages, inputs
 
@@ -90,11 +90,6 @@ def index_label(df: DataFrame, order: Sequence[int]) -> DataFrame:
     return df.withColumn(LABEL, idx)
 
 
-def decode(prediction: str, order: Sequence[int]) -> F.Column:
-    """Class index back to its band with the training label order."""
-    return F.element_at(F.array(*[F.lit(b) for b in order]), F.col(prediction).cast("int") + 1)
-
-
 def label_table(train: DataFrame) -> DataFrame:
     """Per band present in training: rows and class index."""
     order = fit_label_order(train)
@@ -157,8 +152,12 @@ def team_encoder(train: DataFrame):
                          stringOrderType="frequencyDesc").fit(train)
 
 
-def model_matrix(rows: DataFrame, prep: PipelineModel, order: Sequence[int], team_model) -> DataFrame:
-    """Flat numeric model table: keys, band, label, filled features, dummies, team index."""
+#: Features left out of the model table unless the caller chooses others.
+DROPPED = ("pit_in_time_mean", "sector1_time_min", "speed_i1_max")
+
+
+def model_matrix(rows: DataFrame, prep: PipelineModel, order: Sequence[int], team_model, drop: Sequence[str] = DROPPED) -> DataFrame:
+    """Flat numeric model table without the columns in ``drop``: keys, band, label, filled features, dummies, team index."""
     out = team_model.transform(prep.transform(index_label(rows, order)))
     numeric = list(prep.stages[0].getInputCols())
     vocab = compound_vocabulary(prep)
@@ -171,7 +170,7 @@ def model_matrix(rows: DataFrame, prep: PipelineModel, order: Sequence[int], tea
           for v in vocab],
         F.col("team_index"),
     ]
-    return out.select(*cols)
+    return out.select(*cols).drop(*drop)
 
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -195,6 +194,6 @@ def compound_values(train: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def fitted_matrix(train: DataFrame, rows: DataFrame) -> DataFrame:
+def fitted_matrix(train: DataFrame, rows: DataFrame, drop: Sequence[str] = DROPPED) -> DataFrame:
     """The model table of ``rows`` with every statistic fitted on ``train``."""
-    return model_matrix(rows, fit_preparation(train), fit_label_order(train), team_encoder(train))
+    return model_matrix(rows, fit_preparation(train), fit_label_order(train), team_encoder(train), drop)

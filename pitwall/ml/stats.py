@@ -94,17 +94,6 @@ def top_correlated(corr: DataFrame, k: int = 32) -> DataFrame:
     )
 
 
-def grid_table(spark: SparkSession, tuned: tr.Tuned,
-               columns: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """One row per grid point: its settings under their output names and mean accuracy."""
-    schema = ", ".join([f"{out} {kind}" for _, out, kind in columns] + ["mean_accuracy double"])
-    rows = [
-        tuple(int(g[name]) if kind == "int" else float(g[name]) for name, _, kind in columns) + (float(m),)
-        for g, m in zip(tuned.grid, tuned.metrics)
-    ]
-    return spark.createDataFrame(rows, schema)
-
-
 def walk_forward(spark: SparkSession, rows: DataFrame, seasons: Iterable[int],
                  num_trees: int = 20, max_depth: int = 5) -> DataFrame:
     """Per season: rows of earlier seasons train a forest that scores the season.
