@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,10 @@ from pitwall import storage
 from pitwall.ml import evaluate, prepare, stats, train
 from pitwall.ml.store import SETTINGS, TunedModels
 from pitwall.operators.current import current
-from pitwall.plans import championship, driver_race, lap_features as lapf, race_reports, reports, results as res
+from pitwall.plans import championship, driver_race, forecast, lap_features as lapf, race_reports, reports, results as res
 from pitwall.sources import lake
 from pitwall.sources import raw
-from pitwall.streaming import live
+from pitwall.streaming import live, live_forecast
 
 HOLDOUT_YEAR = prepare.HOLDOUT_YEAR
 
@@ -138,10 +139,10 @@ def driver_form(spark: SparkSession, base: str) -> DataFrame:
     return res.driver_form_report(_read(spark, base, "laps"), _read(spark, base, "session_results"))
 
 
-def driver_form_carryover(spark: SparkSession, base: str) -> DataFrame:
-    """Form of the holdout season's races continued from a stored history of earlier ones."""
+def driver_form_carryover(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Form of the holdout season's races continued from a history of earlier ones, stored in ``where``."""
     results, starts = res.form_inputs(_read(spark, base, "laps"), _read(spark, base, "session_results"))
-    where = storage.workspace(spark, "driver_form")
+    where = where or storage.workspace(spark, "driver_form")
     before = results.where(F.col("year") < HOLDOUT_YEAR)
     res.continue_form(spark, before, starts, None, f"{where}/history=0")
     latest = results.where(F.col("year") == HOLDOUT_YEAR)
@@ -463,6 +464,15 @@ def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
     return train.predict(model, ho).select(*prepare.KEY, prepare.BAND, train.PREDICTED)
 
 
+def race_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Finishing band of every driver of the holdout season, forecast from what was known before each race started."""
+    known = storage.materialize(spark, forecast.known_before(_read(spark, base, "session_results"), _read(spark, base, "laps")))
+    earlier, coming = prepare.split_by_season(known, HOLDOUT_YEAR)
+    model = train.fit(earlier, train.random_forest(60, 6), categories=False, candidates=forecast.FEATURES)
+    chance = vector_to_array("probability")[F.col("prediction").cast("int")]
+    return train.predict(model, coming).select(*prepare.KEY, prepare.BAND, train.PREDICTED, chance.alias("probability"))
+
+
 def model_save_load(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
     """Holdout predictions of the tuned random forest and of a copy saved twice and loaded, side by side."""
     ho = _model_rows(spark, base)[1]
@@ -502,17 +512,24 @@ def train_neural_network(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Streams ------------------------------------------------------------------
+# A run given the ``where`` of an earlier one goes on where that one stopped.
 
-def stream_lap_ingest(spark: SparkSession, base: str) -> DataFrame:
+def stream_lap_ingest(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
     """Stream the laps table into a stored table of current laps; the table once all rows arrived."""
-    return live.run_lap_ingest(spark, _path(base, "laps"), storage.workspace(spark, "stream_laps"))
+    return live.run_lap_ingest(spark, _path(base, "laps"), where or storage.workspace(spark, "stream_laps"))
 
 
-def stream_live_race_summary(spark: SparkSession, base: str) -> DataFrame:
+def stream_live_race_summary(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
     """Stream race laps into a live per-driver summary; the summary once all rows arrived."""
-    return live.run_race_summary(spark, _path(base, "laps"), storage.workspace(spark, "stream_summary"))
+    return live.run_race_summary(spark, _path(base, "laps"), where or storage.workspace(spark, "stream_summary"))
 
 
-def stream_weather_latest(spark: SparkSession, base: str) -> DataFrame:
+def stream_weather_latest(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
     """Stream weather samples, keeping every session's latest reading."""
-    return live.run_weather_latest(spark, _path(base, "weather"), storage.workspace(spark, "stream_weather"))
+    return live.run_weather_latest(spark, _path(base, "weather"), where or storage.workspace(spark, "stream_weather"))
+
+
+def stream_live_forecast(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Forecast finishing bands of the holdout season's races as their laps stream in; the forecasts once all laps arrived."""
+    known = forecast.known_before(_read(spark, base, "session_results"), _read(spark, base, "laps"))
+    return live_forecast.run_live_forecast(spark, _path(base, "laps"), where or storage.workspace(spark, "stream_forecast"), known, HOLDOUT_YEAR)

@@ -1,136 +1,78 @@
-"""Streaming ingest of session tables as rows arrive.
+"""Streaming jobs that keep a stored table of current rows, and reports on it.
 
 Rows of a session table arrive in any order and in many micro-batches; a
-session may be fetched again, and its later fetch replaces the earlier one.
-Each micro-batch is merged into a stored table with ``foreachBatch``:
-
-* rows of a fetch older than the latest fetch already stored for their
-  session are dropped on arrival;
-* the batch's rows go to ``<where>/rows``, partitioned by ``year`` and by
-  batch id, replacing only that batch's partitions, so a batch replayed
-  after a restart overwrites its own output instead of adding to it;
-* the latest fetch time of each session in the batch goes to
-  ``<where>/fetches``, also by batch id.
-
-The current rows are then a distributed read: the stored rows of each
-session's latest fetch, each exact repeat once. Progress lives in the
-query's checkpoint under ``<where>/_checkpoint``, so a restarted query
-resumes after the last committed batch and replays at most the one that
-was running. Live reports recompute only the sessions a batch touched and
-store them per batch; the report's current state is the latest batch's row
-of each session.
+session may be fetched again, and its later fetch replaces the earlier one. The
+table is partitioned by year and a hash of the session. Each micro-batch is merged
+with the stored rows of the partitions it touches, and these partitions are
+replaced. A report is computed from the merged rows and replaced in the same way.
+
+A batch is merged into a place of its own first and only then swapped in. If the job
+stops in between, the restarted query gets the same batch again and repeats the
+swap, so no row is lost or added twice. Progress lives in the query's checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.columns import nan_to_null, ns_to_ms, to_int
-from pitwall.operators.current import ROW_KEYS
+from pitwall.operators.current import ROW_KEYS, latest_fetch
 from pitwall.sources.raw import SCHEMAS, conform
 
-BATCH = "_batch"
-# Most session keys a batch's reads push into the Parquet scan as literals.
-PUSHED_KEYS = 10_000
+#: Each year's sessions are spread over so many partitions.
+BUCKETS = 64
+PARTITION = ("year", "bucket")
 
+Report = Callable[[DataFrame], DataFrame]
 
-def _struct(table: str):
-    from pyspark.sql import types as T
 
-    return T.StructType([T.StructField(n, t) for n, t in SCHEMAS[table].items()])
-
-
-class CurrentStore:
-    """A stored table of a session table's current rows, fed batch by batch."""
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None before its first batch with rows."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
 
-    def __init__(self, spark: SparkSession, where: str, table: str,
-                 row_keys: Sequence[str] | None = None):
-        self.spark = spark
-        self.where = where.rstrip("/")
-        self.table = table
-        self.row_keys = list(row_keys) if row_keys is not None else ROW_KEYS.get(table)
 
-    @property
-    def rows_path(self) -> str:
-        return f"{self.where}/rows"
+def _replace(rows: DataFrame, path: str) -> None:
+    """Write ``rows``, replacing just the partitions that they lie in."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(path)
 
-    @property
-    def fetches_path(self) -> str:
-        return f"{self.where}/fetches"
 
-    def _read(self, path: str, schema) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as err:  # a store that has not received a batch yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+class CurrentTable:
+    """The current rows of one session table under a folder, fed batch by batch."""
 
-    def latest_fetches(self) -> DataFrame | None:
-        """Latest stored fetch time per session, or None before the first batch."""
-        fetches = self._read(self.fetches_path, "session_key bigint, collected_at timestamp, _batch bigint")
-        if fetches is None:
-            return None
-        return fetches.groupBy("session_key").agg(F.max("collected_at").alias("_latest"))
+    def __init__(self, spark: SparkSession, where: str, table: str) -> None:
+        self.spark, self.table = spark, table
+        self.rows, self.merged, self.done = (f"{where.rstrip('/')}/{name}" for name in ("rows", "merged", "merged_batch"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of ``batch`` that are not older than their session's
-        latest fetch; returns the sessions the batch touched."""
-        fresh = batch
-        known = self.latest_fetches()
-        if known is not None:
-            fresh = batch.join(known, "session_key", "left").where(
-                F.col("_latest").isNull() | (F.col("collected_at") >= F.col("_latest"))
-            ).drop("_latest")
-        newest = fresh.groupBy("session_key").agg(F.max("collected_at").alias("collected_at"))
-        kept = fresh.join(newest, ["session_key", "collected_at"], "left_semi")
-        kept = kept.dropDuplicates(self.row_keys) if self.row_keys else kept.distinct()
-        (
-            kept.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .sortWithinPartitions("session_key")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", BATCH).parquet(self.rows_path)
-        )
-        (
-            newest.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH).parquet(self.fetches_path)
-        )
-        return newest.select("session_key")
-
-    def current(self, sessions: DataFrame | None = None) -> DataFrame:
-        """Current rows of every stored session (or only of ``sessions``).
-
-        A micro-batch touches few sessions: up to ``PUSHED_KEYS`` of them are
-        pushed into the scan as a literal IN filter, so Parquet statistics of
-        the session-sorted files skip the rest of the stored table; more than
-        that fall back to a semi-join.
-        """
-        rows = self.spark.read.parquet(self.rows_path).drop(BATCH)
-        latest = self.latest_fetches()
-        if sessions is not None:
-            keys = [r[0] for r in sessions.select("session_key").distinct().limit(PUSHED_KEYS + 1).collect()]
-            if len(keys) <= PUSHED_KEYS:
-                rows = rows.where(F.col("session_key").isin(keys))
-                latest = latest.where(F.col("session_key").isin(keys))
-            else:
-                rows = rows.join(sessions, "session_key", "left_semi")
-                latest = latest.join(sessions, "session_key", "left_semi")
-        kept = rows.join(latest.withColumnRenamed("_latest", "collected_at"),
-                         ["session_key", "collected_at"], "left_semi")
-        kept = kept.dropDuplicates(self.row_keys) if self.row_keys else kept.distinct()
-        return conform(kept, self.table)
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
+        """Take in a batch; all current rows of the partitions it touches."""
+        last = _stored(self.spark, self.done)
+        if last is None or last.first().batch != batch_id:
+            new = batch.withColumn("bucket", F.pmod(F.xxhash64("session_key"), F.lit(BUCKETS)).cast("int"))
+            stored = _stored(self.spark, self.rows)
+            if stored is not None:
+                # One row for each partition, of which there are BUCKETS a year.
+                touched = F.broadcast(new.select(*PARTITION).distinct())
+                new = new.unionByName(stored.join(touched, list(PARTITION), "left_semi").select(new.columns))
+            latest_fetch(new, ROW_KEYS.get(self.table)).write.mode("overwrite").parquet(self.merged)
+            self.spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("overwrite").parquet(self.done)
+        merged = self.spark.read.parquet(self.merged)
+        _replace(merged, self.rows)
+        return merged
+
+    def current(self) -> DataFrame:
+        """All current rows."""
+        stored = _stored(self.spark, self.rows)
+        return conform(self.spark.read.parquet(self.merged) if stored is None else stored, self.table)
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -139,31 +81,44 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     ``path`` is a folder that files are added to, or one Parquet file, which
     is then followed as the only file of its folder with that name.
     """
-    reader = spark.readStream.schema(_struct(table)).option("maxFilesPerTrigger", files_per_batch)
-    if _is_file(spark, path):
-        folder, _, name = path.rstrip("/").rpartition("/")
+    schema = T.StructType([T.StructField(n, t) for n, t in SCHEMAS[table].items()])
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-           available_now: bool, interval: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+def start(stream: DataFrame, table: str, where: str, report: Report | None = None,
+          available_now: bool = False, interval: str = "30 seconds") -> StreamingQuery:
+    """Keep the current rows of ``stream`` under ``where``, and with them a ``report``.
+
+    A report takes current rows and returns rows with a session_key. It is computed
+    from whole partitions, so a session that leaves the report disappears from it.
+    """
+    stored = CurrentTable(stream.sparkSession, where, table)
 
+    def take(batch: DataFrame, batch_id: int) -> None:
+        merged = stored.merge(batch, batch_id)
+        if report is not None:
+            places = merged.select("session_key", *PARTITION).distinct()
+            told = report(merged).join(places, "session_key")
+            # A row without a session stands for each partition, so that one with no report left is replaced too.
+            _replace(told.unionByName(places.select(*PARTITION).distinct(), allowMissingColumns=True), f"{where}/report")
 
-def start_lap_ingest(spark: SparkSession, source: str, where: str, available_now: bool = False,
-                     interval: str = "30 seconds") -> StreamingQuery:
-    """Keep ``<where>/rows`` up to date with the current laps of every session."""
-    store = CurrentStore(spark, where, "laps")
-    return _start(read_stream(spark, source, "laps"), lambda b, i: store.merge(b, i),
-                  f"{where}/_checkpoint", available_now, interval)
+    writer = stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{where}/_checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+
+
+def latest_report(spark: SparkSession, where: str) -> DataFrame:
+    """The report as of the last batch."""
+    return spark.read.parquet(f"{where}/report").where(F.col("session_key").isNotNull()).drop(*PARTITION)
 
 
 def ingested_laps(spark: SparkSession, where: str) -> DataFrame:
-    """Current laps of the ingest table under ``where``."""
-    return CurrentStore(spark, where, "laps").current().select(
+    """Current laps of the table that a lap ingest keeps under ``where``."""
+    return CurrentTable(spark, where, "laps").current().select(
         "session_key",
         F.col("DriverNumber").alias("driver_number"),
         F.col("LapNumber").alias("lap_number"),
@@ -175,85 +130,44 @@ def ingested_laps(spark: SparkSession, where: str) -> DataFrame:
 
 def run_lap_ingest(spark: SparkSession, source: str, where: str) -> DataFrame:
     """Ingest everything available under ``source``, then return the current laps."""
-    start_lap_ingest(spark, source, where, available_now=True).awaitTermination()
+    start(read_stream(spark, source, "laps"), "laps", where, available_now=True).awaitTermination()
     return ingested_laps(spark, where)
 
 
 def race_summary(laps: DataFrame) -> DataFrame:
     """Per race and driver of current raw laps: laps, best valid lap, latest position."""
     valid = F.when(~F.coalesce(F.col("Deleted"), F.lit(False)), F.col("LapTime"))
-    positioned = F.when(F.col("Position").isNotNull() & ~F.isnan("Position"),
-                        F.struct(F.col("LapNumber"), F.col("Position")))
     return laps.groupBy("session_key", F.col("DriverNumber").alias("driver_number")).agg(
         F.count_distinct("LapNumber").alias("laps_completed"),
         ns_to_ms(F.min(valid)).alias("best_lap_ms"),
-        to_int(F.max(positioned)["Position"]).alias("last_position"),
+        last_position().alias("last_position"),
         to_int(F.max("LapNumber")).alias("last_lap"),
     )
 
 
+def last_position() -> F.Column:
+    """Aggregate: the position on the highest lap that has one."""
+    held = F.when(nan_to_null("Position").isNotNull(), F.struct("LapNumber", "Position"))
+    return to_int(F.max(held)["Position"])
+
+
 def weather_latest(weather: DataFrame) -> DataFrame:
     """Per session of current raw samples: the sample of greatest time (ties: greatest
     air temperature, then humidity with NULL lowest, then pressure)."""
-    hum = nan_to_null("Humidity")
-    pick = F.struct(F.col("Time"), nan_to_null("AirTemp"), hum, nan_to_null("Pressure"),
-                    nan_to_null("TrackTemp").alias("t"), F.col("Rainfall").alias("r"))
-    return weather.where(F.col("Time").isNotNull()).groupBy("session_key").agg(F.max(pick).alias("_s")).select(
-        "session_key",
-        ns_to_ms(F.col("_s.Time")).alias("time_ms"),
-        F.col("_s.col2").alias("air_temp"),
-        F.col("_s.t").alias("track_temp"),
-        F.col("_s.col3").alias("humidity"),
-        F.col("_s.r").alias("rainfall"),
-    )
-
-
-def _report_handler(store: CurrentStore, report: Callable[[DataFrame], DataFrame], out: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store.merge(batch, batch_id)
-        (
-            report(store.current(touched)).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH).parquet(out)
-        )
-    return handle
-
-
-def latest_report(spark: SparkSession, out: str, key: Sequence[str]) -> DataFrame:
-    """Current state of a live report: each session's rows from the latest batch that touched it."""
-    rows = spark.read.parquet(out)
-    w = Window.partitionBy("session_key")
-    return rows.withColumn("_last", F.max(BATCH).over(w)).where(F.col(BATCH) == F.col("_last")).drop(
-        BATCH, "_last")
-
-
-def start_race_summary(spark: SparkSession, source: str, where: str, available_now: bool = False,
-                       interval: str = "30 seconds") -> StreamingQuery:
-    """Keep a per-driver summary of every race current as laps arrive."""
-    store = CurrentStore(spark, f"{where}/laps", "laps")
-    stream = read_stream(spark, source, "laps").where(F.col("session") == "r")
-    return _start(stream, _report_handler(store, race_summary, f"{where}/summary"),
-                  f"{where}/_checkpoint", available_now, interval)
+    order = [F.col("Time"), *(nan_to_null(c).alias(c) for c in ("AirTemp", "Humidity", "Pressure", "TrackTemp")), F.col("Rainfall")]
+    latest = weather.where(F.col("Time").isNotNull()).groupBy("session_key").agg(F.max(F.struct(*order)).alias("s"))
+    return latest.select("session_key", ns_to_ms("s.Time").alias("time_ms"), F.col("s.AirTemp").alias("air_temp"), F.col("s.TrackTemp").alias("track_temp"),
+                         F.col("s.Humidity").alias("humidity"), F.col("s.Rainfall").alias("rainfall"))
 
 
 def run_race_summary(spark: SparkSession, source: str, where: str) -> DataFrame:
-    """Summarise everything available under ``source``; the summary's current state."""
-    start_race_summary(spark, source, where, available_now=True).awaitTermination()
-    return latest_report(spark, f"{where}/summary", ["session_key", "driver_number"]).select(
-        "session_key", "driver_number", "laps_completed", "best_lap_ms", "last_position", "last_lap")
-
-
-def start_weather_latest(spark: SparkSession, source: str, where: str, available_now: bool = False,
-                         interval: str = "30 seconds") -> StreamingQuery:
-    """Keep the latest weather reading of every session current as samples arrive."""
-    store = CurrentStore(spark, f"{where}/weather", "weather")
-    return _start(read_stream(spark, source, "weather"),
-                  _report_handler(store, weather_latest, f"{where}/latest"),
-                  f"{where}/_checkpoint", available_now, interval)
+    """Summarise the laps of all races available under ``source``, driver by driver."""
+    stream = read_stream(spark, source, "laps").where(F.col("session") == "r")
+    start(stream, "laps", where, race_summary, available_now=True).awaitTermination()
+    return latest_report(spark, where).select("session_key", "driver_number", "laps_completed", "best_lap_ms", "last_position", "last_lap")
 
 
 def run_weather_latest(spark: SparkSession, source: str, where: str) -> DataFrame:
     """Follow everything available under ``source``; the latest reading per session."""
-    start_weather_latest(spark, source, where, available_now=True).awaitTermination()
-    return latest_report(spark, f"{where}/latest", ["session_key"]).select(
-        "session_key", "time_ms", "air_temp", "track_temp", "humidity", "rainfall")
+    start(read_stream(spark, source, "weather"), "weather", where, weather_latest, available_now=True).awaitTermination()
+    return latest_report(spark, where).select("session_key", "time_ms", "air_temp", "track_temp", "humidity", "rainfall")
