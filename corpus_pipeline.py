@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import byte_bpe, mixing, quality_rules, shingle_join, toxicity
-from pitwall.storage import workspace
+from pitwall.llm.membership import without
+from pitwall.storage import materialize, workspace
 
 
 def _carried(docs: DataFrame, *needed: str) -> DataFrame:
@@ -29,7 +30,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are toxic with a probability of 0.7 or more."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return model.score(_carried(docs, "doc_id", "text")).where("score < 0.7").select("row.*")
+    row = F.xxhash64("doc_id", "text")
+    toxic = model.score(docs.select("doc_id", "text", row.alias("toxic"))).where("score >= 0.7").select("toxic")
+    return without(docs, row, materialize(spark, toxic, "toxic_documents"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -46,3 +46,16 @@ class Members(NamedTuple):
     def passes(self, key: Column) -> Column:
         """``may_hold`` for a column of hashes; a NULL never passes."""
         return F.arrow_udf(lambda keys: pa.array(self.may_hold(keys.fill_null(0).to_numpy()) & keys.is_valid().to_numpy(False)), "boolean")(key)
+
+
+def without(rows: DataFrame, key: Column, left_out: DataFrame) -> DataFrame:
+    """``rows`` whose ``key``, a 64-bit hash, is not in the only column of ``left_out``; a NULL key stays.
+
+    Only rows that may be left out take part in the join, so the others, as a rule
+    nearly all, are not moved.
+    """
+    (name,) = left_out.columns
+    may_go = Members.of(left_out).passes(key)
+    asked = rows.where(may_go).select(F.struct("*").alias("row"), key.alias(name))
+    stay = asked.join(left_out.distinct().hint("shuffle_hash"), name, "left_anti").select("row.*")
+    return rows.where(~may_go).unionByName(stay)
