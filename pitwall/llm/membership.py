@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The bits take 8 MB.
-BITS = 26
+#: The bits take 4 MB.
+BITS = 25
 
 
 class Members(NamedTuple):

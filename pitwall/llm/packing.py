@@ -120,7 +120,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
         coder, task, met = WordCoder(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             first = 0
-            for texts in ts.slices(batch.column(1)):
+            for texts in ts.slices(batch.column(1), ts.LARGE_SLICE_BYTES):
                 ids, size = coder.encode(texts)
                 pieces = -(-size // capacity)
                 doc = np.repeat(np.arange(len(size)), pieces)

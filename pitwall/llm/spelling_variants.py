@@ -58,7 +58,7 @@ def count_words(docs: DataFrame, shortest: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seeds, first = [zlib.crc32(f"{'' if i is None else i}:".encode()) for i in batch.column(0).to_pylist()], 0
-            for texts in ts.slices(batch.column(1)):
+            for texts in ts.slices(batch.column(1), ts.LARGE_SLICE_BYTES):
                 runs, length = _runs(texts)
                 long = length >= shortest
                 runs, length = ts.Spans(*(x[long] for x in runs)), length[long]

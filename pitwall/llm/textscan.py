@@ -2,8 +2,8 @@
 
 Counting, hashing and comparing words needs no Python object per word: the
 functions here work on the UTF-8 bytes of many texts at once. A text column is
-taken in slices of about one megabyte (a longer text is a slice of its own), so
-memory stays bounded while nothing is cut short.
+taken in small slices (a longer text is a slice of its own), so memory stays
+bounded while nothing is cut short.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: For work whose result is smaller the more texts it sees at once, such as counts of different words.
+LARGE_SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MODULUS = 1 << 64
@@ -77,6 +79,8 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
             at = whole.offsets[first : last + 1]
             yield Texts(whole.data[at[0] : at[-1]], at - at[0])
             first = last
+    # Executors run several Python processes, each of which would keep what earlier columns took.
+    pa.default_memory_pool().release_unused()
 
 
 def spans(texts: Texts, inside: np.ndarray) -> Spans:
@@ -125,7 +129,7 @@ class _Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, SLICE_BYTES + 4096)
+            size = max(n, LARGE_SLICE_BYTES + 4096)
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, _MODULUS))):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1

@@ -215,7 +215,7 @@ def _align(pair: TokenizerPair):
         known = _Block(coders)
         for batch in batches:
             doc_ids, first = batch.column(0), 0
-            for texts in ts.slices(batch.column(1)):
+            for texts in ts.slices(batch.column(1), ts.LARGE_SLICE_BYTES):
                 counts, digests, row, place, times = known.read(texts)
                 n = len(digests)
                 offsets = pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32())

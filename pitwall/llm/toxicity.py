@@ -174,7 +174,7 @@ def _counted(labelled: DataFrame, count) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label, first = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), np.int64), 0
-            for texts in ts.slices(batch.column(0)):
+            for texts in ts.slices(batch.column(0), ts.LARGE_SLICE_BYTES):
                 n = len(texts.offsets) - 1
                 for kind, *columns in count(texts, label[first : first + n]):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind), pa.int32()), *(pa.array(c, pa.int64()) for c in columns)],
