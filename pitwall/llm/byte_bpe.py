@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.textscan import release_memory
 from pitwall.storage import materialize
 
 #: How the rank files split text before merging bytes.
@@ -127,6 +128,8 @@ def _split(groups: int):
         if doc_ids:
             yield _row(block, -1, doc_ids, np.concatenate(places), np.array([len(p) for p in places]), None)
         yield from word_rows(block, words)
+        del words, places
+        release_memory()
 
     return split
 

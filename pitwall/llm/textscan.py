@@ -8,6 +8,7 @@ bounded while nothing is cut short.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -68,6 +69,13 @@ def as_texts(column: pa.Array) -> Texts:
     return Texts(raw[at[0] : at[-1]], at - at[0])
 
 
+def release_memory() -> None:
+    """Give freed memory back: executors run several Python processes, each of which would keep what earlier work took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """All texts of a column in order, about ``limit`` bytes at a time."""
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
@@ -79,8 +87,7 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
             at = whole.offsets[first : last + 1]
             yield Texts(whole.data[at[0] : at[-1]], at - at[0])
             first = last
-    # Executors run several Python processes, each of which would keep what earlier columns took.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def spans(texts: Texts, inside: np.ndarray) -> Spans:
