@@ -94,7 +94,7 @@ def _row(block: int, part: int, doc_ids: list | None, places: np.ndarray, sizes:
         "letters": pa.array([letters], pa.binary())})
 
 
-def _split(groups: int):
+def _split(groups: int, block_chars: int):
     """Documents as places in their block's list of words, and these lists by group of words."""
 
     def word_rows(block: int, words: _Places) -> Iterator[pa.RecordBatch]:
@@ -118,7 +118,7 @@ def _split(groups: int):
                 places.append(np.fromiter(map(words.__getitem__, find(text)), np.int64))
                 waiting += len(places[-1])
                 chars += len(text)
-                full = chars > BLOCK_CHARS
+                full = chars > block_chars
                 if waiting > PART_WORDS or full:
                     yield _row(block, -1, doc_ids, np.concatenate(places), np.array([len(p) for p in places]), None)
                     doc_ids, places, waiting = [], [], 0
@@ -150,6 +150,8 @@ def _encode_words(ranks: Ranks):
                 coded.append(pack(np.array([i for word in ids for i in word])))
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("places"), pa.array(sizes, pa.binary()), pa.array(coded, pa.binary())],
                                              ["block", "places", "sizes", "ids"])
+        del coder, ids_of
+        release_memory()
 
     return encode
 
@@ -175,17 +177,17 @@ def _assemble(docs: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "token_ids": lists})
 
 
-def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every document, as the tokenizer's library gives them.
 
     Needs doc_id (whole numbers) and text. NULL and empty texts have no ids;
     NULL and repeated doc_ids are fine, as documents keep their own row
     throughout. Special tokens are ordinary text. An empty table gives an empty
-    table.
+    table. Smaller blocks (``block_chars``) need less memory but list more words twice.
     """
     spark = docs.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_split(groups), BLOCK_ROW)
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_split(groups, block_chars), BLOCK_ROW)
     split = materialize(spark, split, "bpe_blocks")
     words = split.where("part >= 0").select("block", "part", "places", "sizes", "letters").repartition("part")
     coded = words.mapInArrow(_encode_words(ranks), "block long, places binary, sizes binary, ids binary")
