@@ -33,7 +33,8 @@ NOTICES = (
     ("cc-by-sa-4.0", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words: ASCII other than digits and small letters.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Neighbouring diagonals at most this far apart belong to one place.
 DRIFT = 2
@@ -63,10 +64,11 @@ def scan_licenses(docs: DataFrame, coverage: float = 0.8, **wordings) -> DataFra
     """
     pairs = F.broadcast(notice_pairs(docs.sparkSession, **wordings))
     words = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
-                        F.regexp_extract_all(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0)).alias("words"))
+                        F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), GAP), "").alias("words"))
     hashed = F.expr("zip_with(words, slice(words, 2, size(words)), (a, b) -> struct(xxhash64(a, b) AS pair, a AS first, b AS second))")
     # Each pair takes its own two words along, not the text, so time grows with the text's length only.
-    spread = words.select("key", F.posexplode(hashed).alias("place", "w")).select("key", "place", "w.*")
+    # The outer form spares a filter on the array's size, for which Spark would split each text twice.
+    spread = words.select("key", F.posexplode_outer(hashed).alias("place", "w")).select("key", "place", "w.*")
     hits = spread.join(pairs, "pair").where("first = one and second = two")
 
     diagonals = hits.groupBy("key", "notice", "label", "base", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))

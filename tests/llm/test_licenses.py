@@ -8,7 +8,7 @@ import time
 
 from pitwall.llm import license_scan
 
-WORD = re.compile(license_scan.WORD)
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans(license_scan.UPPER, license_scan.LOWER)
 
 
