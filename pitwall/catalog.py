@@ -20,8 +20,8 @@ from pitwall import storage
 from pitwall.ml import evaluate, prepare, stats, train
 from pitwall.ml.store import SETTINGS, TunedModels
 from pitwall.operators.current import current
-from pitwall.plans import championship, driver_race, forecast, lap_features as lapf, race_reports, reports, results as res
-from pitwall.sources import lake
+from pitwall.plans import championship, driver_race, effects, forecast, lap_features as lapf, race_reports, reports, results as res, strategy
+from pitwall.sources import backlog, lake
 from pitwall.sources import raw
 from pitwall.streaming import live, live_forecast
 
@@ -88,6 +88,11 @@ def lake_inventory(spark: SparkSession, base: str) -> DataFrame:
     return lake.lake_inventory(spark, _session_tables(base))
 
 
+def collection_backlog(spark: SparkSession, base: str, years: list[int] | None = None, event: str | None = None) -> DataFrame:
+    """Official sessions to collect again, because laps, weather, results or driver list are absent or lack drivers."""
+    return backlog.collection_backlog({t: _read(spark, base, t) for t in raw.TABLES}, years, event)
+
+
 def ingest_raw_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Store the current sessions of official events, one partitioned dataset per kind."""
     paths = {"race_calendar": _path(base, "race_calendar"), **_session_tables(base)}
@@ -171,6 +176,16 @@ def race_trace(spark: SparkSession, base: str) -> DataFrame:
     return race_reports.race_trace(_read(spark, base, "laps"))
 
 
+def pit_strategy(spark: SparkSession, base: str) -> DataFrame:
+    """Quickest plan with zero to three pit stops for every dry race, and the time each loses."""
+    return strategy.pit_strategy(_read(spark, base, "laps"))
+
+
+def driver_car_effects(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the race pace is due to each driver and how much to each season's car, in percent."""
+    return effects.driver_car_effects(_read(spark, base, "laps"))
+
+
 def booleans_to_int(spark: SparkSession, base: str) -> DataFrame:
     """The true/false flags of every current lap as integers, for numeric tables."""
     return reports.lap_flags(_read(spark, base, "laps"))

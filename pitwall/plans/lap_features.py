@@ -49,11 +49,12 @@ def write_by_season(df: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite commits each season directory as a whole, so a
     rerun after a stop rewrites the same seasons and leaves all others alone.
-    With a handful of seasons each task writes at most one file per season, so
-    no extra shuffle is spent on grouping rows by season first.
+    Rows are brought together by season first, or every task would write a small
+    file for each season; adaptive execution splits large seasons over several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "year")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(path)
