@@ -20,7 +20,7 @@ from pitwall import storage
 from pitwall.ml import evaluate, prepare, stats, train
 from pitwall.ml.store import SETTINGS, TunedModels
 from pitwall.operators.current import current
-from pitwall.plans import championship, driver_race, effects, forecast, lap_features as lapf, race_reports, reports, results as res, strategy
+from pitwall.plans import championship, driver_race, effects, forecast, lap_features as lapf, race_reports, refresh, reports, results as res, strategy
 from pitwall.sources import backlog, lake
 from pitwall.sources import raw
 from pitwall.streaming import live, live_forecast
@@ -36,6 +36,12 @@ def _read(spark: SparkSession, base: str, table: str) -> DataFrame:
     return raw.read_table(spark, _path(base, table), table)
 
 
+def _first_fetch(rows: DataFrame) -> DataFrame:
+    """Rows of each session as they were first collected."""
+    first = rows.groupBy("session_key").agg(F.min("collected_at").alias("collected_at"))
+    return rows.join(first, ["session_key", "collected_at"], "left_semi")
+
+
 def _session_tables(base: str) -> dict[str, str]:
     return {t: _path(base, t) for t in ("laps", "weather", "session_results", "session_drivers")}
 
@@ -124,10 +130,7 @@ def results_upsert(spark: SparkSession, base: str) -> DataFrame:
     earlier rows and that re-applying a fetch changes nothing.
     """
     fetches = _read(spark, base, "session_results")
-    first = fetches.join(
-        fetches.groupBy("session_key").agg(F.min("collected_at").alias("collected_at")),
-        ["session_key", "collected_at"], "left_semi",
-    )
+    first = _first_fetch(fetches)
     where = storage.workspace(spark, "results_upsert")
     res.upsert_results(spark, first, where, 0)
     res.upsert_results(spark, fetches, where, 1)
@@ -332,6 +335,18 @@ def driver_race_features(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def refresh_driver_race_features(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
+    """Bring the driver-race features stored in ``where`` up to date; rows added, changed and removed per race.
+
+    Where nothing is stored yet, the seasons before the holdout are stored first, as first collected.
+    """
+    tables = [_read(spark, base, t) for t in ("laps", "weather", "session_results")]
+    where = where or storage.workspace(spark, "driver_race_features")
+    if refresh.stored_features(spark, where) is None:
+        refresh.refresh_features(spark, *[_first_fetch(t.where(F.col("year") < HOLDOUT_YEAR)) for t in tables], where)
+    return refresh.refresh_features(spark, *tables, where)
+
+
 def driver_race_features_qualifying(spark: SparkSession, base: str) -> DataFrame:
     """Driver-race features with the same weekend's qualifying position, best
     time and gap to the best, so a model sees one-lap pace apart from the grid."""

@@ -118,6 +118,22 @@ def race_results(results: DataFrame, session_type: str = "r") -> DataFrame:
     )
 
 
+def summaries(laps: DataFrame, weather: DataFrame, session_type: str = "r") -> DataFrame:
+    """``driver_summary`` of the current laps and weather of one session type, from the raw tables."""
+    tl = typed_laps(current(laps, "laps", session_type))
+    tw = typed_weather(current(weather, "weather", session_type))
+    return driver_summary(laps_with_weather(tl, tw))
+
+
+def with_results(summary: DataFrame, results: DataFrame, session_type: str = "r", win_cutoff: float = 10) -> DataFrame:
+    """Summaries with each driver's result and form; form also counts results in races without laps."""
+    res = race_results(results, session_type).withColumnRenamed("series", "result_series")
+    entries = summary.join(res.withColumn("entered", F.col("driver_number").isNotNull()), list(KEY), "full")
+    entries = entries.withColumn("series", F.coalesce("series", "result_series")).withColumn(
+        "first_lap_start", F.min("first_lap_start").over(Window.partitionBy("session_key")))
+    return entry_form(entries, win_cutoff).where(F.col("laps").isNotNull())
+
+
 def driver_race_features(laps: DataFrame, weather: DataFrame, results: DataFrame,
                          session_type: str = "r", win_cutoff: float = 10) -> DataFrame:
     """Driver-race feature rows from the raw laps, weather and results tables.
@@ -125,13 +141,5 @@ def driver_race_features(laps: DataFrame, weather: DataFrame, results: DataFrame
     Every driver with laps has a row, and its form counts results in earlier
     races also where the driver has no laps there.
     """
-    cur_laps = current(laps, "laps", session_type)
-    tl = typed_laps(cur_laps)
-    tw = typed_weather(current(weather, "weather", session_type))
-    summary = driver_summary(laps_with_weather(tl, tw))
-
-    res = race_results(results, session_type).withColumnRenamed("series", "result_series")
-    entries = summary.join(res.withColumn("entered", F.col("driver_number").isNotNull()), list(KEY), "full")
-    entries = entries.withColumn("series", F.coalesce("series", "result_series")).withColumn(
-        "first_lap_start", F.min("first_lap_start").over(Window.partitionBy("session_key")))
-    return entry_form(entries, win_cutoff).where(F.col("laps").isNotNull()).select(*DRIVER_RACE_COLUMNS)
+    summary = summaries(laps, weather, session_type)
+    return with_results(summary, results, session_type, win_cutoff).select(*DRIVER_RACE_COLUMNS)
