@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import storage
-from pitwall.ml import evaluate, prepare, stats, train
+from pitwall.ml import evaluate, places, prepare, stats, train
 from pitwall.ml.store import SETTINGS, TunedModels
 from pitwall.operators.current import current
 from pitwall.plans import championship, driver_race, effects, forecast, lap_features as lapf, race_reports, refresh, reports, results as res, strategy
@@ -503,6 +503,13 @@ def race_forecast(spark: SparkSession, base: str) -> DataFrame:
     return train.predict(model, coming).select(*prepare.KEY, prepare.BAND, train.PREDICTED, chance.alias("probability"))
 
 
+def qualifying_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Order of every qualifying session of the holdout season, forecast from its entries and earlier sessions."""
+    known = storage.materialize(spark, forecast.before_qualifying(_read(spark, base, "session_results"), _read(spark, base, "laps")))
+    earlier, coming = prepare.split_by_season(known, HOLDOUT_YEAR)
+    return places.forecast_order(earlier, coming, forecast.PLACE_FEATURES)
+
+
 def model_save_load(spark: SparkSession, base: str, where: str | None = None) -> DataFrame:
     """Holdout predictions of the tuned random forest and of a copy saved twice and loaded, side by side."""
     ho = _model_rows(spark, base)[1]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import finishing_band, nan_to_null
-from pitwall.operators.current import current, races
+from pitwall.operators.current import current, latest_rows, races
 from pitwall.plans.results import weekend_qualifying
 
 KEY = ("session_key", "driver_number")
@@ -70,3 +70,38 @@ def known_before(results: DataFrame, laps: DataFrame) -> DataFrame:
     grid = F.when(F.col("grid") > 0, F.col("grid")).when(F.col("grid") == 0, F.col("entries") + 1)
     told = told.withColumns({"grid_position": grid, "grid_share": grid / F.col("entries"), "pit_lane_start": F.when(F.col("grid").isNotNull(), (F.col("grid") == 0).cast("double"))})
     return told.select(*KEY, "series", "year", "team_id", finishing_band("position").alias("position_group"), *FEATURES)
+
+
+#: What places are forecast from: mean places in earlier sessions, as shares of the field.
+PLACE_FEATURES = ("quali_recent", "quali_long", "race_recent", "race_long", "team_quali_recent", "team_quali_long", "team_race_recent")
+
+
+def before_qualifying(results: DataFrame, laps: DataFrame) -> DataFrame:
+    """One row per driver and qualifying session with PLACE_FEATURES, entries, year and position, the true place.
+
+    Records cover the sessions of the series that started earlier, races included; sessions without a
+    start come last. A driver without a record has the team's, a team without one the middle
+    of the field, so no feature is NULL.
+    """
+    starts = latest_rows(laps).groupBy("session_key").agg(F.min("LapStartDate").alias("start"))
+    entered = current(results, "session_results").select(
+        "session_key", "session", "series", "year", F.col("DriverNumber").alias("driver_number"), F.col("TeamId").alias("team_id"),
+        nan_to_null("Position").alias("position"), F.count("*").over(Window.partitionBy("session_key")).alias("entries")).join(starts, "session_key", "left")
+    placed = entered.withColumn("place", F.col("position") / F.col("entries"))
+
+    def record(of: str, weekends: int, kind: str):
+        """Mean place in sessions of one kind within the last weekends, which hold two sessions each."""
+        earlier = Window.partitionBy("series", of).orderBy(F.asc_nulls_last("start"), "session_key").rowsBetween(-2 * weekends, -1)
+        return F.avg(F.when(F.col("session") == kind, F.col("place"))).over(earlier)
+
+    teams = placed.groupBy("session_key", "session", "series", "team_id", "start").agg(F.avg("place").alias("place"))
+    teams = teams.select("session_key", "team_id", record("team_id", RECENT, "q").alias("team_quali_recent"),
+                         record("team_id", LONG, "q").alias("team_quali_long"), record("team_id", RECENT, "r").alias("team_race_recent"))
+    told = placed.select("*", *[record("driver_number", n, kind).alias(name) for name, n, kind in (
+        ("quali_recent", RECENT, "q"), ("quali_long", LONG, "q"), ("race_recent", RECENT, "r"), ("race_long", LONG, "r"))])
+    told = told.where("session = 'q'").join(teams, ["session_key", "team_id"], "left")
+    # Each record falls back to the next wider one.
+    for name, wider in (("team_quali_long", "team_race_recent"), ("team_quali_recent", "team_quali_long"), ("team_race_recent", "team_quali_long"),
+                        ("quali_long", "race_long"), ("quali_long", "team_quali_long"), ("quali_recent", "quali_long"), ("race_long", "quali_long"), ("race_recent", "race_long")):
+        told = told.withColumn(name, F.coalesce(name, wider, F.lit(0.5) if name.startswith("team") else F.lit(None)))
+    return told.select(*KEY, "year", "entries", "position", *PLACE_FEATURES)
