@@ -5,6 +5,8 @@ session may be fetched again, and its later fetch replaces the earlier one. The
 table is partitioned by year and a hash of the session. Each micro-batch is merged
 with the stored rows of the partitions it touches, and these partitions are
 replaced. A report is computed from the merged rows and replaced in the same way.
+A batch takes in all rows that wait, so however many files a backlog has, what is
+stored is merged and replaced once for it.
 
 A batch is merged into a place of its own first and only then swapped in. If the job
 stops in between, the restarted query gets the same batch again and repeats the
@@ -42,8 +44,8 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _replace(rows: DataFrame, path: str) -> None:
-    """Write ``rows``, replacing just the partitions that they lie in."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(path)
+    """Write ``rows``, replacing just the partitions that they lie in, each with few files."""
+    rows.hint("rebalance", *PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION).parquet(path)
 
 
 class CurrentTable:
@@ -75,14 +77,17 @@ class CurrentTable:
         return conform(self.spark.read.parquet(self.merged) if stored is None else stored, self.table)
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the raw ``table`` rows written as Parquet files under ``path``.
 
     ``path`` is a folder that files are added to, or one Parquet file, which
-    is then followed as the only file of its folder with that name.
+    is then followed as the only file of its folder with that name. A batch takes
+    all files that wait, or up to ``files_per_batch``.
     """
     schema = T.StructType([T.StructField(n, t) for n, t in SCHEMAS[table].items()])
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     folder, _, name = path.rstrip("/").rpartition("/")
     files = spark.read.schema(schema).parquet(path).inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}"):

@@ -54,6 +54,25 @@ def test_streams_go_on_after_a_stop(spark, small, arriving, monkeypatch):
     assert rows_of(catalog.stream_live_forecast(spark, folder, jobs[catalog.stream_live_forecast])) == rows_of(catalog.stream_live_forecast(spark, small))
 
 
+def test_a_backlog_of_many_files_is_merged_once(spark):
+    folder = storage.workspace(spark, "backlog")
+    days = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    for day in (days[1], days[2], days[0]):
+        rows = [dict(session_key=k, DriverNumber="7", LapNumber=float(n), LapTime=day.day, collected_at=day) for k in range(40) for n in (1, 2, 2)]
+        raw_table(spark, "laps", rows).repartition(4).write.mode("append").parquet(folder)
+    tables = []
+    for files in (None, 5):
+        where = storage.workspace(spark, "ingest")
+        query = live.start(live.read_stream(spark, folder, "laps", files), "laps", where, available_now=True)
+        query.awaitTermination()
+        tables.append(rows_of(live.ingested_laps(spark, where)))
+        batches = sum(p["numInputRows"] > 0 for p in query.recentProgress)
+        assert batches == (1 if files is None else 3)
+        stored = spark.read.parquet(f"{where}/rows")
+        assert len(stored.inputFiles()) == stored.select(*live.PARTITION).distinct().count()
+    assert tables[0] == tables[1] and len(tables[0]) == 80
+
+
 def test_a_session_without_readings_left_disappears(spark):
     folder, where = storage.workspace(spark, "weather_files"), storage.workspace(spark, "weather")
     days = [dt.datetime(2024, 1, d) for d in (1, 2)]
