@@ -125,7 +125,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, pivots
 
     def search(asked: DataFrame, by: list[str]) -> DataFrame:
         groups = asked.groupBy(*by).agg(F.collect_list(F.struct("id", "v", "least")).alias("queries"))
-        pairs = groups.select("queries", F.col("to_pivot").alias("pivot"), F.col("to_ring").alias("ring")).join(blocks, ["pivot", "ring"])
+        # Both sides grow with the table, so neither may be sent whole to every task.
+        groups = groups.select("queries", F.col("to_pivot").alias("pivot"), F.col("to_ring").alias("ring"))
+        pairs = groups.join(blocks.hint("merge"), ["pivot", "ring"])
         return pairs.select(F.explode(_best(k, width)("queries", "vectors")).alias("hit")).select("hit.*")
 
     # First the annulus nearest to where each query lies, for a score to beat.

@@ -156,6 +156,8 @@ def test_nearest_vectors_with_ties_and_odd_rows(spark):
         best = sorted((-int(sum(a * b for a, b in zip(known[q], v))), i) for i, v in known.items() if i != q)[:5]
         wanted |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert {tuple(r) for r in found.collect()} == wanted
+    # Queries and vectors meet without either being sent whole to every task.
+    assert "SortMergeJoin [pivot" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_repeated_queries_keep_all_their_neighbours(spark):
