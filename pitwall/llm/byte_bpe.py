@@ -42,6 +42,9 @@ PART_WORDS = 500_000
 #: A task remembers the ids of so many words it has met.
 KNOWN_WORDS = 1 << 17
 
+#: Columns of encoded documents.
+CODED = pa.schema({"doc_id": pa.int64(), "token_ids": pa.list_(pa.int32())})
+
 Ranks = dict[bytes, int]
 
 
@@ -157,24 +160,26 @@ def _encode_words(ranks: Ranks):
 
 
 def _assemble(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """Put the documents of one block together from the ids of its words."""
+    """Put the documents of one block together from the ids of its words.
+
+    The result has a batch for each row of ``docs``, so that neither this process nor
+    the one it goes to ever holds the ids of a whole block in one piece.
+    """
     place, length, ids = (
-        np.concatenate([np.zeros(0, np.int64), *[f(unpack(x)) for x in words.column(name).to_pylist()]])
-        for name, f in (("places", np.cumsum), ("sizes", np.asarray), ("ids", np.asarray)))
-    begin = np.cumsum(length) - length
+        np.concatenate([np.zeros(0, kind), *[f(unpack(x)).astype(kind) for x in words.column(name).to_pylist()]])
+        for name, f, kind in (("places", np.cumsum, np.int64), ("sizes", np.asarray, np.int64), ("ids", np.asarray, np.int32)))
     start, size = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
-    start[place], size[place] = begin, length
-    out, counts, doc_ids = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
+    start[place], size[place] = np.cumsum(length) - length, length
+    batches = []
     for row in docs.to_pylist():
         held = unpack(row["places"])
         n = size[held]
         upto = np.concatenate([[0], np.cumsum(n)])
-        out.append(ids[np.arange(upto[-1]) + np.repeat(start[held] - upto[:-1], n)].astype(np.int32))
-        last = np.cumsum(unpack(row["sizes"]))
-        counts.append(np.diff(upto[last], prepend=0))
-        doc_ids += row["doc_ids"]
-    lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(out)))
-    return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "token_ids": lists})
+        values = ids[np.arange(upto[-1]) + np.repeat(start[held] - upto[:-1], n)]
+        ends = np.concatenate([[0], upto[np.cumsum(unpack(row["sizes"]))]])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        batches.append(pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), lists], schema=CODED))
+    return pa.Table.from_batches(batches, CODED)
 
 
 def encode(docs: DataFrame, ranks: Ranks, block_chars: int = BLOCK_CHARS) -> DataFrame:

@@ -7,6 +7,8 @@ import hashlib
 import itertools
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -183,3 +185,15 @@ def test_empty_tables(nothing, spark):
     for result in (shingle_join.link_similar(nothing), mixing.mix_sources(nothing), byte_bpe.encode(nothing, ranks), license_scan.scan_licenses(nothing),
                    quality_rules.judge_quality(nothing, []), resampling.resample(nothing, nothing, 0.5), vector_search.top_inner_products(vectors, F.lit(True))):
         assert result.count() == 0
+
+
+def test_encoded_documents_of_a_block_come_in_parts():
+    def packed(*numbers):
+        return byte_bpe.pack(np.array(numbers, np.int64))
+
+    # Words 0 to 2 have the ids [7], [8, 9] and [5]; places are given as steps.
+    words = pa.table({"places": [packed(0, 2), packed(1)], "sizes": [packed(1, 1), packed(2)], "ids": [packed(7, 5), packed(8, 9)]})
+    docs = pa.table({"doc_ids": [[1, 2], [None]], "places": [packed(0, 1, 1), packed(2)], "sizes": [packed(3, 0), packed(1)]})
+    parts = byte_bpe._assemble(docs, words).to_batches()
+    assert [p.to_pylist() for p in parts] == [
+        [{"doc_id": 1, "token_ids": [7, 8, 9, 8, 9]}, {"doc_id": 2, "token_ids": []}], [{"doc_id": None, "token_ids": [5]}]]
