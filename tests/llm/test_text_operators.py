@@ -187,6 +187,13 @@ def test_empty_tables(nothing, spark):
         assert result.count() == 0
 
 
+def test_tokens_of_one_node_are_found_in_one_shuffle(spark):
+    rows = [(1, 10, 5), (1, 11, 5), (2, 10, 5), (3, 11, 5), (4, 10, 5), (4, 11, 5), (4, 12, 6)]
+    shared = shingle_join.shared_tokens(spark.createDataFrame(rows, "token long, node long, n long"))
+    assert sorted(map(tuple, shared.collect())) == [r for r in rows if r[0] in (1, 4)]
+    assert shared._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1
+
+
 def test_encoded_documents_of_a_block_come_in_parts():
     def packed(*numbers):
         return byte_bpe.pack(np.array(numbers, np.int64))
