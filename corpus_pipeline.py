@@ -58,7 +58,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, and the SHA-256 of the bytes they decode to."""
     _small_batches(spark)
     ranks = byte_bpe.read_ranks()
-    coded = byte_bpe.encode(docs, ranks, block_chars=6_000_000)
+    # Stored first: a task that encodes and decodes at once runs two Python processes, which take their memory together.
+    coded = materialize(spark, byte_bpe.encode(docs, ranks, block_chars=6_000_000), "token_ids")
     return coded.withColumn("decoded_sha256", F.sha2(byte_bpe.decode(F.col("token_ids"), ranks), 256))
 
 

@@ -47,3 +47,11 @@ def test_all_stages_end_in_tokens(spark, tables):
     kept = {r.doc_id for r in done}
     assert not kept & {i for i in range(330) if i % 11 == 0} and not kept & {400, 401}
     assert len(kept) > 200 and all(r.token_ids for r in done)
+
+
+def test_ids_are_stored_before_they_are_decoded(spark, tables, capsys):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    corpus_pipeline.tokenize(spark, docs, tables).explain()
+    plan = capsys.readouterr().out
+    # One Python step: decoding. With the encoding in the same plan, each task would run two processes.
+    assert plan.count("ArrowEvalPython") == 1 and "InArrow" not in plan
