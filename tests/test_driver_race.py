@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pitwall import catalog, storage
+from pitwall.plans import driver_race
 from pitwall.plans.driver_race import driver_race_features
 from pitwall.sources.raw import SCHEMAS, conform
 
@@ -38,3 +40,15 @@ def test_form_counts_results_without_laps_and_covers_laps_without_result(spark):
         (2, "8"): (11, 0, 0.0),
         (3, "8"): (None, 1, 0.0),
     }
+
+
+def test_laps_are_summarised_in_fine_shuffles(spark, small, monkeypatch):
+    used = []
+
+    def store(session, rows, name):
+        used.append({setting: session.conf.get(setting, None) for setting in storage.FINE_PARTS})
+        return storage.materialize(session, rows, name)
+
+    monkeypatch.setattr(driver_race, "materialize", store)
+    assert catalog.driver_race_features(spark, small).count() > 0
+    assert used == [storage.FINE_PARTS]

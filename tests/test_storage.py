@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitwall import storage
@@ -24,3 +25,14 @@ def test_a_stored_table_keeps_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert stored.count() == 7 and spark.conf.get(storage.FREE_SHUFFLES, "false") == setting
+
+
+def test_fine_shuffles_give_more_rows_more_tasks(spark):
+    before = {name: spark.conf.get(name, None) for name in storage.FINE_PARTS}
+    rows = spark.range(2_000_000).withColumn("text", F.sha2(F.col("id").cast("string"), 256))
+    numbered = rows.withColumn("n", F.row_number().over(Window.partitionBy("text").orderBy("id")))
+    with storage.fine_shuffles(spark):
+        stored = storage.materialize(spark, numbered)
+    assert len(stored.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert stored.count() == 2_000_000
+    assert {name: spark.conf.get(name, None) for name in storage.FINE_PARTS} == before
